@@ -1,20 +1,11 @@
 """Exact ranking metrics (ROC area, average precision) per group of scored rows.
 
 Both need running sums of positives and negatives over the distinct scores of
-a group in descending order. A window partitioned by the group would put a
-large group (one run can hold a third of all rows) into one task, so the
-running sums are computed as a distributed prefix sum instead:
-
-1. aggregate to one row per (group, distinct score) with its positives and
-   negatives (map-side partial aggregation, so hot groups cost no more);
-2. range-partition and sort by (group, score descending); Spark samples the
-   sort key, so a hot group is spread over many partitions;
-3. checkpoint the sorted table, so partition numbers are stable under
-   recomputation;
-4. total each (partition, group) slice - a table bounded by partitions plus
-   groups - and turn the totals into per-slice offsets;
-5. one vectorised pass per partition adds local running sums to the offsets
-   and emits partial ROC / AP numerators, summed per group at the end.
+a group in descending order. Scores are first aggregated to one row per
+(group, distinct score) - map-side partial aggregation, so hot groups cost no
+more - and the running sums are then taken with the distributed prefix sum
+of ``rarewatch.operators.ordered``; each partition emits partial ROC and AP
+numerators that are summed per group.
 """
 
 from __future__ import annotations
@@ -23,21 +14,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rarewatch.session import cut_lineage
-
-_G = "_group"
-
-
-def _group_key(group_cols: Sequence[str]):
-    return F.to_json(F.struct(*[F.col(c) for c in group_cols]))
+from rarewatch.operators.ordered import GROUP, PID, SortedSlices, group_key
 
 
 def score_counts(df: DataFrame, group_cols: Sequence[str], score: str, label: str) -> DataFrame:
-    """One row per (group, distinct score): positives p and negatives n."""
+    """One row per (group, distinct score): positives _p and negatives _n."""
     y = F.col(label).cast("long")
     return df.groupBy(*group_cols, F.col(score).alias("_s")).agg(
         F.sum(y).alias("_p"), F.sum(F.lit(1) - y).alias("_n")
@@ -54,28 +39,12 @@ def ranking_metrics(
     average_precision is null when there are no positives.
     """
     group_cols = list(group_cols)
-    counts = score_counts(df, group_cols, score, label).withColumn(_G, _group_key(group_cols))
-    totals = counts.groupBy(_G, *group_cols).agg(
+    counts = score_counts(df, group_cols, score, label).withColumn(GROUP, group_key(group_cols))
+    totals = counts.groupBy(GROUP, *group_cols).agg(
         F.sum("_p").alias("positives"), F.sum("_n").alias("negatives")
     )
-
-    ordered = cut_lineage(counts.select(_G, "_s", "_p", "_n").orderBy(_G, F.desc("_s")))
-    with_pid = ordered.withColumn("_pid", F.spark_partition_id())
-
-    slices = (
-        with_pid.groupBy("_pid", _G)
-        .agg(F.sum("_p").alias("p"), F.sum("_n").alias("n"))
-        .toPandas()
-    )
-    offsets: dict[tuple[int, str], tuple[float, float]] = {}
-    if len(slices):
-        slices = slices.sort_values([_G, "_pid"])
-        slices["op"] = slices.groupby(_G)["p"].cumsum() - slices["p"]
-        slices["on"] = slices.groupby(_G)["n"].cumsum() - slices["n"]
-        offsets = {
-            (int(pid), key): (float(op), float(on))
-            for pid, key, op, on in zip(slices["_pid"], slices[_G], slices["op"], slices["on"])
-        }
+    sliced = SortedSlices(counts.select(GROUP, "_s", "_p", "_n"), F.desc("_s"), ["_p", "_n"])
+    offsets = sliced.offsets
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         run_p: dict[str, float] = {}
@@ -85,8 +54,8 @@ def ranking_metrics(
         for b in batches:
             if b.empty:
                 continue
-            pid = int(b["_pid"].iloc[0])
-            g = b[_G].to_numpy()
+            pid = int(b[PID].iloc[0])
+            g = b[GROUP].to_numpy()
             p = b["_p"].to_numpy(dtype=np.float64)
             n = b["_n"].to_numpy(dtype=np.float64)
             # Rows arrive sorted by group, then score descending.
@@ -95,20 +64,19 @@ def ranking_metrics(
             for s, e in zip(starts, ends):
                 key = g[s]
                 if key not in run_p:
-                    op, on = offsets.get((pid, key), (0.0, 0.0))
-                    run_p[key], run_n[key] = op, on
+                    run_p[key], run_n[key] = offsets.get((pid, key), (0.0, 0.0))
                     out_roc[key], out_ap[key] = 0.0, 0.0
                 pp, nn = p[s:e], n[s:e]
                 tp = run_p[key] + np.cumsum(pp)
                 fp = run_n[key] + np.cumsum(nn)
-                out_roc[key] += float(np.sum(nn * (tp - pp + pp / 2.0)))
+                out_roc[key] += float(np.sum(nn * (tp - pp / 2.0)))
                 out_ap[key] += float(np.sum(pp * tp / (tp + fp)))
                 run_p[key], run_n[key] = tp[-1], fp[-1]
         if out_roc:
             keys = list(out_roc)
             yield pd.DataFrame(
                 {
-                    _G: keys,
+                    GROUP: keys,
                     "roc_num": [out_roc[k] for k in keys],
                     "ap_num": [out_ap[k] for k in keys],
                 }
@@ -116,19 +84,19 @@ def ranking_metrics(
 
     schema = T.StructType(
         [
-            T.StructField(_G, T.StringType()),
+            T.StructField(GROUP, T.StringType()),
             T.StructField("roc_num", T.DoubleType()),
             T.StructField("ap_num", T.DoubleType()),
         ]
     )
     partials = (
-        with_pid.mapInPandas(partial_sums, schema)
-        .groupBy(_G)
+        sliced.frame.mapInPandas(partial_sums, schema)
+        .groupBy(GROUP)
         .agg(F.sum("roc_num").alias("roc_num"), F.sum("ap_num").alias("ap_num"))
     )
     p = F.col("positives").cast("double")
     n = F.col("negatives").cast("double")
-    return totals.join(partials, _G, "left").select(
+    return totals.join(partials, GROUP, "left").select(
         *group_cols,
         F.col("positives").cast("long").alias("positives"),
         F.col("negatives").cast("long").alias("negatives"),
@@ -148,9 +116,9 @@ def binned_roc_auc(
 
     Each group has at most ``bins + 1`` cells, so the running sum is a bounded
     window per group whatever the data size. Pairs inside one cell count half,
-    which bounds the error by the share of (positive, negative) pairs that
-    share a cell; with 2^20 cells that is far below 0.002 for any realistic
-    score distribution. Scores must lie in [0, 1] (unified scores do).
+    which bounds the error by the share of (positive, negative) pairs sharing
+    a cell; with 2^20 cells that stays far below 0.002 unless scores crowd
+    into intervals a millionth wide. Scores must lie in [0, 1].
     """
     group_cols = list(group_cols)
     cell = F.least(F.lit(bins), F.greatest(F.lit(0), F.floor(F.col(score) * F.lit(float(bins)))))
@@ -158,8 +126,6 @@ def binned_roc_auc(
     cells = df.groupBy(*group_cols, cell.alias("_cell")).agg(
         F.sum(y).alias("_p"), F.sum(F.lit(1) - y).alias("_n")
     )
-    from pyspark.sql import Window
-
     w = (
         Window.partitionBy(*group_cols)
         .orderBy(F.desc("_cell"))
