@@ -340,14 +340,13 @@ def scorecard(
     sw = sweep.join(rank, group_cols, "left")
 
     def at(pick: DataFrame, kcol: str, prefix: str) -> DataFrame:
-        j = pick.join(sw, [*[pick[c] == sw[c] for c in group_cols], pick[kcol] == sw["k"]])
-        cols = [pick[c] for c in group_cols]
-        return j.select(
-            *cols,
-            sw["threshold"].alias(f"{prefix}threshold"),
-            *[sw[m].alias(f"{prefix}{m}") for m in _RECORD],
-            *([pick["minimum_business_cost"]] if "minimum_business_cost" in pick.columns else []),
+        renamed = sw.select(
+            *group_cols,
+            F.col("k").alias(kcol),
+            F.col("threshold").alias(f"{prefix}threshold"),
+            *[F.col(m).alias(f"{prefix}{m}") for m in _RECORD],
         )
+        return pick.join(renamed, [*group_cols, kcol]).drop(kcol)
 
     d = default.select(
         *group_cols,
