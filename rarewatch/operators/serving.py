@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rarewatch.columns import PROCESSED_FEATURES, RAW_FEATURES
 from rarewatch.functions import risk_level
 from rarewatch.operators.features import StandardScaling, raw_to_processed
-from rarewatch.operators.trees import TreeEnsemble
+from rarewatch.operators.trees import TreeEnsemble, margin_batches
 
 
 def production_version(versions: DataFrame, stage: str = "Production") -> Row:
@@ -32,6 +32,11 @@ def production_version(versions: DataFrame, stage: str = "Production") -> Row:
 class TreeScorer:
     """Scaling of the raw columns plus a stored tree ensemble and a threshold."""
 
+    # Models up to this many nodes are compiled into nested CASE column
+    # expressions (JVM-side). Larger ones would exceed the 64 KB limit of
+    # generated methods, so their trees walk level by level in Arrow batches.
+    expression_node_limit = 400
+
     def __init__(self, scaling: StandardScaling, model: TreeEnsemble, threshold: float, high: float = 0.80):
         self.scaling = scaling
         self.model = model
@@ -52,11 +57,14 @@ class TreeScorer:
 
     def score_processed(self, df: DataFrame, feature_cols=PROCESSED_FEATURES) -> DataFrame:
         """Adds margin, fraud_probability, prediction, risk_level, threshold."""
-        margin = self.model.margin(list(feature_cols))
         prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
         pred = (F.col("fraud_probability") >= F.lit(self.threshold)).cast("int")
+        if self.model.node_count() > self.expression_node_limit:
+            with_margin = margin_batches(df, self.model, list(feature_cols))
+        else:
+            with_margin = df.withColumn("margin", self.model.margin(list(feature_cols)))
         return (
-            df.withColumn("margin", margin)
+            with_margin
             .withColumn("fraud_probability", prob)
             .withColumn("prediction", pred)
             .withColumn("risk_level", risk_level("fraud_probability", "prediction", self.high))

@@ -75,6 +75,9 @@ class TreeEnsemble:
             )
         return cls(trees, feature_names)
 
+    def node_count(self) -> int:
+        return sum(len(nodes) for nodes in self.trees.values())
+
     def to_records(self) -> list[tuple]:
         return [
             (t, i, n.feature, n.split, n.left, n.right, n.leaf, n.cover)
@@ -117,6 +120,52 @@ class TreeEnsemble:
             out = c if out is None else out + c
         return out
 
+    # Scoring in Arrow batches: every tree walks level by level for a whole
+    # batch of rows at once.
+    def _arrays(self):
+        if getattr(self, "_flat", None) is not None:
+            return self._flat
+        out = []
+        for _, nodes in sorted(self.trees.items()):
+            size = max(nodes) + 1
+            feat = np.zeros(size, dtype=np.int64)
+            thr = np.full(size, np.nan)
+            left = np.arange(size)
+            right = np.arange(size)
+            leaf = np.zeros(size)
+            is_leaf = np.ones(size, dtype=bool)
+            depth = 0
+            for i, n in nodes.items():
+                if n.left is None or n.right is None or n.feature is None:
+                    leaf[i] = n.leaf if n.leaf is not None else 0.0
+                else:
+                    is_leaf[i] = False
+                    feat[i], left[i], right[i] = n.feature, n.left, n.right
+                    thr[i] = np.nan if n.split is None else n.split
+            # Longest root-to-leaf path bounds the number of steps.
+            stack = [(0, 0)]
+            while stack:
+                i, d = stack.pop()
+                depth = max(depth, d)
+                if not is_leaf[i]:
+                    stack += [(left[i], d + 1), (right[i], d + 1)]
+            out.append((feat, thr, left, right, leaf, is_leaf, depth))
+        self._flat = out
+        return out
+
+    def predict_margin(self, x: np.ndarray) -> np.ndarray:
+        """Margin per row of a [n, d] feature matrix (NaN goes right)."""
+        n = x.shape[0]
+        rows = np.arange(n)
+        total = np.zeros(n)
+        for feat, thr, left, right, leaf, is_leaf, depth in self._arrays():
+            node = np.zeros(n, dtype=np.int64)
+            for _ in range(depth):
+                go_left = x[rows, feat[node]] < thr[node]
+                node = np.where(is_leaf[node], node, np.where(go_left, left[node], right[node]))
+            total += leaf[node]
+        return total
+
     # Exact contributions.
     def leaf_paths(self):
         """Per tree, per leaf: value and per-feature (zero fraction, conditions)."""
@@ -198,6 +247,22 @@ class TreeEnsemble:
         return compiled
 
 
+def margin_batches(df: DataFrame, model: TreeEnsemble, feature_cols=PROCESSED_FEATURES) -> DataFrame:
+    """Adds ``margin`` computed in Arrow batches with NumPy."""
+    records = model.to_records()
+    names = list(feature_cols)
+    schema = T.StructType(df.schema.fields + [T.StructField("margin", T.DoubleType())])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        m = TreeEnsemble.from_records(records, names)
+        for b in batches:
+            x = b[names].to_numpy(dtype=np.float64, na_value=np.nan)
+            b["margin"] = m.predict_margin(x) if len(b) else np.zeros(0)
+            yield b
+
+    return df.mapInPandas(run, schema)
+
+
 def _shapley_weights(width: int) -> np.ndarray:
     """w[k] = k! (width - k - 1)! / width! for coalitions of size k."""
     return np.array(

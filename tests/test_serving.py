@@ -173,3 +173,13 @@ def test_explain_top_features(spark, sf001):
         a = g.sort_values("rank")["shap_value"].abs().to_numpy()
         assert (np.diff(a) <= 1e-15).all()
     assert out[out["error"].notna()]["rank"].isna().all()
+
+
+def test_batch_walk_equals_expression(spark):
+    model = _small_model()
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(40, 4))
+    x[5, 0] = np.nan
+    df = spark.createDataFrame([tuple(float(v) for v in r) for r in x], "a double, b double, c double, d double")
+    by_expr = df.select(model.margin(["a", "b", "c", "d"]).alias("m")).toPandas()["m"].to_numpy()
+    assert np.allclose(by_expr, model.predict_margin(x))
