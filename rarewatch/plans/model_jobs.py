@@ -98,3 +98,55 @@ def weighted_boosting(spark: SparkSession, folder: str) -> DataFrame:
 
 def mlp_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return _mllib(spark, folder, lambda t: ln.mlp_classifier())
+
+
+def _legit(train: DataFrame) -> DataFrame:
+    return train.where(F.col("Class") == 0)
+
+
+def isolation_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Isolation forest on legitimate train rows; valid rows scored riskier-higher."""
+    from rarewatch.operators.anomaly import IsolationForest
+
+    train, valid = train_valid(spark, folder)
+    return IsolationForest().fit(_legit(train)).score(valid)
+
+
+def one_class_boundary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-class RBF boundary around legitimate train rows."""
+    from rarewatch.operators.anomaly import OneClassBoundary
+
+    train, valid = train_valid(spark, folder)
+    fit = train.where(ln.complete())
+    stats = fit.agg(F.count_if(F.col("Class") == 1).alias("p"), F.count(F.lit(1)).alias("n")).first()
+    long = fit.select(F.explode(F.array(*[F.col(c) for c in ln.FEATURES])).alias("v"))
+    var = long.agg(F.var_pop("v")).first()[0] or 1.0
+    gamma = 1.0 / (len(ln.FEATURES) * var)
+    nu = stats["p"] / stats["n"] if stats["n"] else 0.01
+    return OneClassBoundary(nu=nu, gamma=gamma).fit(_legit(train)).score(valid)
+
+
+def adaboost(spark: SparkSession, folder: str, rounds: int = 300, rate: float = 0.05) -> DataFrame:
+    """Discrete adaptive boosting of stumps (SAMME), 300 rounds at rate 0.05."""
+    from rarewatch.operators.boosting import StumpBoost
+
+    train, valid = train_valid(spark, folder)
+    return StumpBoost(rounds, rate).fit(train).score(valid)
+
+
+def easy_ensemble(spark: SparkSession, folder: str, bags: int = 20, rounds: int = 300, rate: float = 0.05) -> DataFrame:
+    """Mean of adaptive-boosting models, one per balanced undersampled bag."""
+    from rarewatch.operators.boosting import StumpBoost, balanced_bags
+
+    train, valid = train_valid(spark, folder)
+    members = balanced_bags(train, bags)
+    return StumpBoost(rounds, rate, bags=bags).fit(train, members).score(valid)
+
+
+def rusboost(spark: SparkSession, folder: str, rounds: int = 300, rate: float = 0.05) -> DataFrame:
+    """Adaptive boosting that fits each round on all minority rows and a fresh
+    equal draw of majority rows, while error and weights use all train rows."""
+    from rarewatch.operators.boosting import StumpBoost
+
+    train, valid = train_valid(spark, folder)
+    return StumpBoost(rounds, rate, undersample_each_round=True).fit(train).score(valid)
