@@ -92,7 +92,7 @@ class MLlibLearner:
             return with_balanced_weight(df, train)
         if self.weighting == "pos_weight":
             return with_pos_weight(df, train)
-        return df
+        return df.withColumn("weight", F.lit(1.0))
 
     def fit(self, train: DataFrame) -> "MLlibLearner":
         fit_rows = train.where(complete())

@@ -150,3 +150,15 @@ def rusboost(spark: SparkSession, folder: str, rounds: int = 300, rate: float =
 
     train, valid = train_valid(spark, folder)
     return StumpBoost(rounds, rate, undersample_each_round=True).fit(train).score(valid)
+
+
+def online_linear(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic-loss, passive-aggressive and perceptron learners, one fit per rule."""
+    from rarewatch.operators.online import RULES, OnlineLinear
+
+    train, valid = train_valid(spark, folder)
+    out = None
+    for rule in RULES:
+        scored = OnlineLinear(rule).fit(train).score(valid).select(F.lit(rule).alias("rule"), "row_id", "y_true", "score")
+        out = scored if out is None else out.unionByName(scored)
+    return out
