@@ -50,10 +50,11 @@ def assemble(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol=VECTOR).transform(df)
 
 
-def scored_frame(scored_complete: DataFrame, rows: DataFrame, score: Column) -> DataFrame:
+def scored_frame(scored_complete: DataFrame, rows: DataFrame, score: Column,
+                 cols: Sequence[str] = FEATURES) -> DataFrame:
     """(row_id, y_true, score) for every row; incomplete rows get a null score."""
     ok = scored_complete.select(ROW_ID, F.col(LABEL).alias("y_true"), score.alias("score"))
-    missing = rows.where(~complete()).select(
+    missing = rows.where(~complete(cols)).select(
         ROW_ID, F.col(LABEL).alias("y_true"), F.lit(None).cast("double").alias("score")
     )
     return ok.unionByName(missing)

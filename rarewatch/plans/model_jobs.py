@@ -162,3 +162,31 @@ def online_linear(spark: SparkSession, folder: str) -> DataFrame:
         scored = OnlineLinear(rule).fit(train).score(valid).select(F.lit(rule).alias("rule"), "row_id", "y_true", "score")
         out = scored if out is None else out.unionByName(scored)
     return out
+
+
+def extra_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Randomised-split trees with balanced class weights: one tree of depth 10
+    ('single') and 300 trees of depth 12 ('ensemble'), sqrt(32) features tried
+    per split, every train row in every tree."""
+    from rarewatch.operators.forest import LevelForest, fit_table
+
+    train, valid = train_valid(spark, folder)
+    data = fit_table(train)
+    out = None
+    for variant, trees, depth in (("single", 1, 10), ("ensemble", 300, 12)):
+        forest = LevelForest(trees, depth, max_features=5, splitter="random").fit(data)
+        scored = forest.score(valid).select(F.lit(variant).alias("variant"), "row_id", "y_true", "score")
+        out = scored if out is None else out.unionByName(scored)
+    return out
+
+
+def balanced_forest(spark: SparkSession, folder: str, trees: int = 300) -> DataFrame:
+    """Forest of 300 depth-12 trees, each grown on its own class-balanced
+    bootstrap sample (every fraud row and as many drawn legitimate rows),
+    sqrt(32) features tried per split over quantile bins."""
+    from rarewatch.operators.forest import LevelForest, balanced_bootstrap_table
+
+    train, valid = train_valid(spark, folder)
+    table = balanced_bootstrap_table(train, trees)
+    forest = LevelForest(trees, 12, max_features=5, splitter="binned").fit(table, stacked=True)
+    return forest.score(valid)
