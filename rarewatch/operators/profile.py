@@ -85,33 +85,36 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def _column_names(df: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:
+    """A small table of the column names and their positions."""
+    return df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], f"{name} string, _pos int")
+
+
+def _per_column(df: DataFrame, long: DataFrame, columns: Sequence[str], name: str, *aggs) -> DataFrame:
+    """Aggregates of unpivoted (name, value) rows grouped by column: a few
+    aggregation buffers per group keep the aggregate in generated code,
+    where one wide row of a hundred buffers would not be. Columns without
+    rows are kept (their aggregates are null)."""
+    per = long.groupBy(name).agg(*aggs)
+    return _column_names(df, columns, name).join(F.broadcast(per), name, "left").orderBy("_pos").drop("_pos")
+
+
 def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min and max of present values, one row per column."""
-    aggs = []
-    for i, c in enumerate(columns):
-        x = _clean(df, c)
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"m{i}"),
-            F.stddev_samp(x).alias(f"s{i}"),
-            F.min(x).alias(f"lo{i}"),
-            F.max(x).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"n{i}").cast("long").alias("count"),
-                F.col(f"m{i}").alias("mean"),
-                F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("std"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, c in enumerate(columns)
-        ]
+    long = long_values(df, columns)
+    out = _per_column(
+        df, long, columns, "column_name",
+        F.count("value").alias("count"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    return out.select(
+        "column_name",
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        "mean",
+        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
+        "min",
+        "max",
     )
-    return wide.select(F.explode(entries).alias("e")).select("e.*")
 
 
 _DESCRIBE_ORDER = ["column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"]
@@ -394,68 +397,36 @@ def target_correlation(df: DataFrame, columns: Sequence[str] = PROFILED, label:
     """Pearson r of each column with the label over rows where both are present;
     null for a zero-variance column."""
     d = with_derived(df)
-    y = _clean(d, label)
-    aggs = []
-    for i, c in enumerate(columns):
-        x = _clean(d, c)
-        both = x.isNotNull() & y.isNotNull()
-        xx, yy = F.when(both, x), F.when(both, y)
-        aggs += [
-            F.covar_pop(xx, yy).alias(f"c{i}"),
-            F.stddev_pop(xx).alias(f"sx{i}"),
-            F.stddev_pop(yy).alias(f"sy{i}"),
-        ]
-    wide = d.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.when(
-                    (F.col(f"sx{i}") > 0) & (F.col(f"sy{i}") > 0),
-                    F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"c{i}") / (F.col(f"sx{i}") * F.col(f"sy{i}")))),
-                ).alias("correlation"),
-            )
-            for i, c in enumerate(columns)
-        ]
+    pairs = d.select(
+        _clean(d, label).alias("_y"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), _clean(d, c).alias("_x")) for c in columns])).alias("e"),
+    ).select("e.feature", "e._x", "_y").where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    out = _per_column(
+        d, pairs, columns, "feature",
+        F.covar_pop("_x", "_y").alias("_c"), F.stddev_pop("_x").alias("_sx"), F.stddev_pop("_y").alias("_sy"),
     )
-    return wide.select(F.explode(entries).alias("e")).select("e.*")
+    r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_c") / (F.col("_sx") * F.col("_sy"))))
+    return out.select("feature", F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), r).alias("correlation"))
 
 
 def feature_skewness(df: DataFrame, columns: Sequence[str] = PROFILED) -> DataFrame:
     """Bias-adjusted skewness (m3 / m2^1.5) * sqrt(n(n-1)) / (n-2) per column;
-    0 when m2 = 0, null when n < 3."""
+    0 when m2 = 0, null when n < 3. One pass: Spark's central-moment
+    aggregates update m2 and m3 around a running mean, which stays accurate
+    for columns with a large offset such as Time."""
     d = with_derived(df)
-    aggs = []
-    for i, c in enumerate(columns):
-        x = _clean(d, c)
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"m{i}"),
-        ]
-    # Central moments from a second pass around the exact means (one row of
-    # numbers): stable for columns with a large offset such as Time.
-    first = d.agg(*aggs).first()
-    aggs2 = []
-    for i, c in enumerate(columns):
-        mean = first[f"m{i}"]
-        dev = _clean(d, c) - F.lit(float(mean) if mean is not None else None).cast("double")
-        aggs2 += [
-            F.lit(int(first[f"n{i}"])).alias(f"n{i}"),
-            F.avg(dev * dev).alias(f"m2_{i}"),
-            F.avg(dev * dev * dev).alias(f"m3_{i}"),
-        ]
-    mom = d.agg(*aggs2)
-    entries = []
-    for i, c in enumerate(columns):
-        n = F.col(f"n{i}").cast("double")
-        m2, m3 = F.col(f"m2_{i}"), F.col(f"m3_{i}")
-        sk = (
-            F.when(F.col(f"n{i}") < 3, F.lit(None).cast("double"))
-            .when(m2 <= 0, F.lit(0.0))
-            .otherwise(m3 / F.pow(m2, 1.5) * F.sqrt(n * (n - 1)) / (n - 2))
-        )
-        entries.append(F.struct(F.lit(c).alias("feature"), sk.alias("skewness")))
-    return mom.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    long = long_values(d, columns).withColumnRenamed("column_name", "feature")
+    out = _per_column(
+        d, long, columns, "feature",
+        F.count("value").alias("_n"), F.var_pop("value").alias("_m2"), F.skewness("value").alias("_g"),
+    )
+    n = F.col("_n").cast("double")
+    sk = (
+        F.when(F.coalesce(F.col("_n"), F.lit(0)) < 3, F.lit(None).cast("double"))
+        .when(F.col("_m2") <= 0, F.lit(0.0))
+        .otherwise(F.col("_g") * F.sqrt(n * (n - 1)) / (n - 2))
+    )
+    return out.select("feature", sk.alias("skewness"))
 
 
 def select_features(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rarewatch.functions import flag, present, risk_level as risk_level_expr
 from rarewatch.operators import evaluation as ev
-from rarewatch.session import output_dir
+from rarewatch.session import cut_lineage, output_dir
 from rarewatch.sources import tables
 from rarewatch.sources.reports import write_report
 
@@ -126,8 +126,10 @@ def run_scorecards(spark: SparkSession, folder: str, split: str = "valid") -> Da
 
 
 def model_scorecard(spark: SparkSession, folder: str, split: str = "valid") -> DataFrame:
-    """One scorecard row per run; the scorecards are also written as a CSV report."""
-    cards = run_scorecards(spark, folder, split)
+    """One scorecard row per run; the scorecards are also written as a CSV report.
+    The cards (one row per run) are checkpointed once, so the report and the
+    returned frame read the same rows without computing them twice."""
+    cards = cut_lineage(run_scorecards(spark, folder, split))
     write_report(cards, output_dir(spark, "model_scorecard"))
     return cards
 

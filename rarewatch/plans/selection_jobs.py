@@ -14,7 +14,7 @@ from rarewatch.operators import evaluation as ev
 from rarewatch.operators import runs as rn
 from rarewatch.operators.curves import ranking_metrics
 from rarewatch.operators.search import trial_table as draw_trials
-from rarewatch.session import output_dir
+from rarewatch.session import cut_lineage, output_dir
 from rarewatch.sources import tables
 from rarewatch.sources.reports import write_report
 
@@ -47,7 +47,7 @@ def best_trials(spark: SparkSession, folder: str, experiment: str = "model_tunin
 
 def trial_recovery_report(spark: SparkSession, folder: str, experiment: str = "model_tuning") -> DataFrame:
     """Best recovered trial per model; all trials and the winners are written as reports."""
-    trials = rn.recovered_trials(tables.model_runs(spark, folder), experiment).select(*TRIAL_COLUMNS)
+    trials = cut_lineage(rn.recovered_trials(tables.model_runs(spark, folder), experiment).select(*TRIAL_COLUMNS))
     base = output_dir(spark, "trial_recovery")
     write_report(trials, f"{base}/recovered_trials")
     best = rn.best_trial_per_model(trials).select(*TRIAL_COLUMNS, "board_rank")
