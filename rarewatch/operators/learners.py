@@ -11,6 +11,7 @@ space (32 x 32) and scored as column expressions or Arrow batches.
 
 from __future__ import annotations
 
+import importlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,7 +27,8 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import DefaultParamsReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,6 +107,19 @@ class MLlibLearner:
         self.model = self.estimator.fit(assemble(fit_rows))
         return self
 
+    def save(self, path: str) -> str:
+        """Writes the fitted MLlib model with its own writer."""
+        self.model.write().overwrite().save(path)
+        return path
+
+    def load(self, path: str) -> "MLlibLearner":
+        """Reads a model saved by ``save``; its stored class names the reader."""
+        cls = DefaultParamsReader.loadMetadata(path, SparkSession.active().sparkContext)["class"]
+        module, name = cls.rsplit(".", 1)
+        module = module.replace("org.apache.spark.ml", "pyspark.ml", 1)
+        self.model = getattr(importlib.import_module(module), name).load(path)
+        return self
+
     def score(self, rows: DataFrame) -> DataFrame:
         out = self.model.transform(assemble(rows.where(complete())))
         if self.kind == "probability":
@@ -217,23 +232,44 @@ def stratified_scores(train: DataFrame, rows: DataFrame, seed: int = SEED) -> Da
 
 # Closed-form learners from class moments.
 def class_moments(train: DataFrame, cols: Sequence[str] = FEATURES) -> dict:
-    """Per class: count, feature sums and the Gram matrix of the features,
-    from one aggregate over the train rows."""
+    """Per class: count, feature sums and the Gram matrix of the features.
+
+    Each partition forms its partial sums with NumPy (X^T X per class) and
+    emits them as (class, index, value) rows; Spark sums the rows by index,
+    so the aggregate is a narrow map-side combine of 1 + d + d(d+1)/2 numbers
+    per class and partition, never a wide row of hundreds of buffers."""
     d = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)]
-    aggs += [
-        F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"g{i}_{j}") for i in range(d) for j in range(i, d)
-    ]
+    iu = np.triu_indices(d)
+    schema = T.StructType([
+        T.StructField("k", T.IntegerType()), T.StructField("i", T.IntegerType()), T.StructField("v", T.DoubleType()),
+    ])
+    names = list(cols)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict[int, np.ndarray] = {}
+        for b in batches:
+            if b.empty:
+                continue
+            x = b[names].to_numpy(dtype=np.float64)
+            y = b[LABEL].to_numpy(np.int64)
+            for k in np.unique(y):
+                xk = x[y == k]
+                vec = np.concatenate([[len(xk)], xk.sum(axis=0), (xk.T @ xk)[iu]])
+                acc[int(k)] = acc[int(k)] + vec if int(k) in acc else vec
+        for k, vec in acc.items():
+            yield pd.DataFrame({"k": np.full(len(vec), k, dtype=np.int32),
+                                "i": np.arange(len(vec), dtype=np.int32), "v": vec})
+
+    rows = train.where(complete(cols)).select(*names, F.col(LABEL).cast("int").alias(LABEL))
+    sums = rows.mapInPandas(partial, schema).groupBy("k", "i").agg(F.sum("v").alias("v")).toPandas()
     out = {}
-    for r in train.where(complete(cols)).groupBy(LABEL).agg(*aggs).collect():
-        n = float(r["n"])
-        s = np.array([r[f"s{i}"] for i in range(d)], dtype=float)
+    for k, grp in sums.groupby("k"):
+        vec = np.zeros(1 + d + len(iu[0]))
+        vec[grp["i"].to_numpy()] = grp["v"].to_numpy()
         g = np.zeros((d, d))
-        for i in range(d):
-            for j in range(i, d):
-                g[i, j] = g[j, i] = r[f"g{i}_{j}"]
-        out[int(r[LABEL])] = (n, s, g)
+        g[iu] = vec[1 + d:]
+        g = g + np.triu(g, 1).T
+        out[int(k)] = (float(vec[0]), vec[1:1 + d], g)
     return out
 
 

@@ -289,26 +289,14 @@ def class_histogram(df: DataFrame, bins: int = 100) -> DataFrame:
 
 def class_mean_gap(df: DataFrame, k: int = 10, columns: Sequence[str] = V_COLUMNS) -> DataFrame:
     """Class means of each column ranked by their absolute difference."""
-    aggs = []
-    for i, c in enumerate(columns):
-        x = _clean(df, c)
-        aggs += [
-            F.avg(F.when(F.col(LABEL) == 0, x)).alias(f"a{i}"),
-            F.avg(F.when(F.col(LABEL) == 1, x)).alias(f"b{i}"),
-        ]
-    wide = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.lit(i).alias("pos"),
-                F.col(f"a{i}").alias("mean_legit"),
-                F.col(f"b{i}").alias("mean_fraud"),
-            )
-            for i, c in enumerate(columns)
-        ]
-    )
-    long = wide.select(F.explode(entries).alias("e")).select("e.*")
+    long = long_values(df, columns, keep=[LABEL]).withColumnRenamed("column_name", "feature")
+    long = _per_column(
+        df, long, columns, "feature",
+        F.avg(F.when(F.col(LABEL) == 0, F.col("value"))).alias("mean_legit"),
+        F.avg(F.when(F.col(LABEL) == 1, F.col("value"))).alias("mean_fraud"),
+    )
+    pos = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("feature"))
+    long = long.withColumn("pos", pos)
     long = long.withColumn("difference", F.col("mean_fraud") - F.col("mean_legit"))
     # Ranking over one row per column: a tiny table, not transaction rows.
     w = Window.orderBy(F.abs("difference").desc_nulls_last(), F.col("pos"))

@@ -46,11 +46,12 @@ def score_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def tree_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Per (transaction, feature): value, exact tree contribution and base value."""
     scorer = production_scorer(spark, folder)
-    prepared = scorer.prepare(tables.card_txn(spark, folder)).select("row_id", *PROCESSED_FEATURES)
-    arrays = contribution_arrays(prepared, scorer.model, ["row_id"])
-    values = prepared.select("row_id", F.array(*PROCESSED_FEATURES).alias("_vals"))
+    prepared = scorer.prepare(tables.card_txn(spark, folder)).select(
+        "row_id", F.array(*PROCESSED_FEATURES).alias("_vals"), *PROCESSED_FEATURES
+    )
+    # The values ride along through the Arrow pass: no join back on row_id.
+    j = contribution_arrays(prepared, scorer.model, ["row_id", "_vals"])
     names = F.array(*[F.lit(c) for c in PROCESSED_FEATURES])
-    j = arrays.join(values, "row_id")
     return j.select(
         "row_id",
         "base_value",
