@@ -25,7 +25,7 @@ from rarewatch.columns import LABEL, PROCESSED_FEATURES, ROW_ID
 from rarewatch.functions import hash_uniform
 from rarewatch.operators.learners import complete, scored_frame
 from rarewatch.operators.sampling import hash_rank
-from rarewatch.session import cut_lineage
+from rarewatch.session import cut_lineage, spread
 
 BINS = 32
 
@@ -94,7 +94,7 @@ class StumpBoost:
             data = data.join(member, ROW_ID, "inner")
         else:
             data = data.withColumn("_in", F.sequence(F.lit(0), F.lit(self.bags - 1)))
-        state = cut_lineage(data.withColumn("_acc", F.array_repeat(F.lit(0.0), self.bags)))
+        state = cut_lineage(spread(data.withColumn("_acc", F.array_repeat(F.lit(0.0), self.bags))))
         n_bins = max(len(e) for e in self.edges) + 1
         d, bags = len(self.cols), self.bags
         since = [0] * bags

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rarewatch.columns import PROCESSED_FEATURES
+from rarewatch.session import spread
 
 MAX_NODES = 2_000_000
 
@@ -201,21 +202,29 @@ class TreeEnsemble:
                 one[:, li, slot] *= cond
             base += float(np.sum(vals * np.prod(zero, axis=1)))
             weights = _shapley_weights(width)
+            # Coefficients of the product over all slots of (zero + one * t);
+            # each slot's own factor is then divided out: exactly, top-down,
+            # when its condition holds (one = 1), else by the constant zero.
+            full = np.zeros((n_rows, n_leaves, width + 1))
+            full[:, :, 0] = 1.0
+            for j in range(width):
+                z = zero[None, :, j, None]
+                o = one[:, :, j, None]
+                nxt = full * z
+                nxt[:, :, 1:] += full[:, :, :-1] * o
+                full = nxt
             for i in range(width):
-                coef = np.zeros((n_rows, n_leaves, width))
-                coef[:, :, 0] = 1.0
-                deg = 0
-                for j in range(width):
-                    if j == i:
-                        continue
-                    z = zero[None, :, j]
-                    o = one[:, :, j]
-                    new = coef * z[..., None]
-                    new[:, :, 1:] += coef[:, :, :-1] * o[..., None]
-                    coef = new
-                    deg += 1
-                s = np.tensordot(coef, weights, axes=([2], [0]))
-                contrib = vals[None, :] * (one[:, :, i] - zero[None, :, i]) * s
+                z = np.broadcast_to(zero[None, :, i], (n_rows, n_leaves))
+                o = one[:, :, i]
+                top = np.empty((n_rows, n_leaves, width))
+                top[:, :, width - 1] = full[:, :, width]
+                for k in range(width - 1, 0, -1):
+                    top[:, :, k - 1] = full[:, :, k] - z * top[:, :, k]
+                safe = np.where(z > 0, z, 1.0)
+                flat = full[:, :, :width] / safe[..., None]
+                quot = np.where((o > 0)[..., None], top, flat)
+                s = np.tensordot(quot, weights, axes=([2], [0]))
+                contrib = vals[None, :] * (o - z) * s
                 fi = feats[:, i]
                 real = fi >= 0
                 if real.any():
@@ -260,7 +269,7 @@ def margin_batches(df: DataFrame, model: TreeEnsemble, feature_cols=PROCESSED_FE
             b["margin"] = m.predict_margin(x) if len(b) else np.zeros(0)
             yield b
 
-    return df.mapInPandas(run, schema)
+    return spread(df).mapInPandas(run, schema)
 
 
 def _shapley_weights(width: int) -> np.ndarray:
@@ -297,4 +306,4 @@ def contribution_arrays(df: DataFrame, model: TreeEnsemble, keys: Sequence[str],
             out["base_value"] = base
             yield out
 
-    return src.mapInPandas(run, schema)
+    return spread(src).mapInPandas(run, schema)

@@ -59,3 +59,16 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Input for a CPU-heavy Arrow pass. A small table scanned into fewer
+    partitions than the cluster has cores is spread round-robin over the
+    cores; a large input keeps its scan partitions and is not shuffled.
+    A streaming frame keeps the partitioning of its micro-batches."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
