@@ -1,6 +1,6 @@
 """Learners fitted on the train split and scored on other rows.
 
-Every learner follows one contract: fit on train rows whose 32 processed
+Every learner follows one interface: fit on train rows whose 32 processed
 features are all present, score rows as the probability of Class 1 (margin
 learners: the margin min-max normalised over the scored rows), and give a
 null score to rows with a null or NaN feature. MLlib estimators carry the
