@@ -137,9 +137,13 @@ def repeated_windows(
     in a block; it does not change the result.
     """
     runs = stored(window_runs(texts, split, length, gram), "window-runs")
-    anchors = runs.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("digest") < F.max("digest")).alias("mixed")
-    ).where("n > 1")
+    # Written on its own, so that the join below can split an anchor with very many runs.
+    anchors = stored(
+        runs.groupBy("anchor").agg(
+            F.count(F.lit(1)).alias("n"), (F.min("digest") < F.max("digest")).alias("mixed")
+        ).where("n > 1"),
+        "shared-anchors",
+    )
     shared = stored(
         runs.join(anchors, "anchor").withColumn("shards", F.ceil(F.col("n") / shard_runs).cast("int")).drop("n"),
         "shared-runs",
