@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding with a streaming Viterbi search.
 
 The best split of a text into pieces is the one with the largest sum of piece
-scores. The search keeps only the boundaries that a piece can still reach. As
-soon as all paths that survive lead through one boundary, the ids before it are
-final and leave the window, so a text of any length needs little memory.
+scores. The search keeps a window of a few times the longest piece. The last
+boundary that all surviving paths lead through is final: the ids before it are
+given out and the window moves on, so a text of any length needs little memory.
 """
 
 from __future__ import annotations
@@ -11,7 +11,11 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from heapq import merge
+from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -20,14 +24,15 @@ from pyspark.sql import DataFrame
 from .base import keyed_texts, real_id
 
 SPACE = "▁"  # how the vocabulary writes a space
-KNOWN_UNITS = 200_000
+KNOWN_UNITS = 400_000
+LOWEST = float("-inf")
 
 
 class PieceCodec(dict):
     """Encodes and decodes with the vocabulary of a SentencePiece model.
 
-    As a dict it maps units, between which no piece can stand, to their packed
-    ids; the least it forgets is speed.
+    As a dict it remembers the packed ids of short units, which no piece can
+    join; when it is full it starts anew.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -45,52 +50,62 @@ class PieceCodec(dict):
                 piece = piece.replace(SPACE, " ")
                 self.scores[piece] = (loaded.get_score(i), i)
                 self.texts[i] = piece.encode()
-        self.starts = {p[:k] for p in self.scores for k in range(1, len(p) + 1)}
+        self.pieces = ahocorasick.Automaton()
+        for p, (score, i) in self.scores.items():
+            self.pieces.add_word(p, (len(p), score, i))
+        self.pieces.make_automaton()
+        self.known = {p for p in self.scores if len(p) == 1}
         self.longest = max(map(len, self.scores))
         self.unknown = min(s for s, _ in self.scores.values()) - 10
         closed = not any(" " in p.lstrip(" ") or "\n" in p for p in self.scores)
         self.units = re.compile(r" +[^ \n]*|[^ \n]+|\n" if closed else r"[\s\S]+")
 
+    def paths(self, text: str, begun: int, stop: int) -> tuple[list[int], list[int]]:
+        """For each boundary from ``begun`` to ``stop``, the length and id of the best last piece before it.
+
+        A character without a piece has the id -1.
+        """
+        edges = self.pieces.iter(text, begun, stop)
+        if not self.known.issuperset(text):
+            strange = ((i, (1, self.unknown, -1)) for i in range(begun, stop) if text[i] not in self.known)
+            edges = merge(edges, strange, key=itemgetter(0))
+        best = [0.0] + [LOWEST] * (stop - begun)
+        sizes, found = [0] * len(best), [-1] * len(best)
+        for last, (size, more, piece) in edges:
+            end = last + 1 - begun
+            score = best[end - size] + more
+            if score > best[end]:
+                best[end], sizes[end], found[end] = score, size, piece
+        return sizes, found
+
     def search(self, text: str) -> Iterator[int]:
         """Ids of the best split. Of equal splits, the one whose last piece starts first wins."""
-        best = {0: 0.0}
-        came: dict[int, tuple[int, int]] = {}  # boundary: where its best piece starts, and the piece's id or -1
-        done = 0
-
-        def path(end: int) -> list[int]:
-            places = [end]
-            while places[-1] != done:
-                places.append(came[places[-1]][0])
-            return places
-
-        def ids(end: int) -> Iterator[int]:
-            for b in path(end)[-2::-1]:
-                a, piece = came[b]
-                yield from (piece,) if piece >= 0 else (self.bytes[x] for x in text[a:b].encode())
-
-        for i in range(len(text)):
-            score = best.pop(i, None)
-            if score is not None:
-                for j in range(i + 1, min(i + self.longest, len(text)) + 1):
-                    part = text[i:j]
-                    if part not in self.starts:
-                        break
-                    if part in self.scores:
-                        more, piece = self.scores[part]
-                        if score + more > best.get(j, -np.inf):
-                            best[j], came[j] = score + more, (i, piece)
-                if text[i] not in self.scores and score + self.unknown > best.get(i + 1, -np.inf):
-                    best[i + 1], came[i + 1] = score + self.unknown, (i, -1)
-            if len(best) == 1:
-                common = next(iter(best))
-            elif i - done > 4 * self.longest:
-                common = max(set.intersection(*(set(path(end)) for end in best)))
-            else:
-                continue
-            if common > done:
-                yield from ids(common)
-                done = common
-                came = {b: x for b, x in came.items() if b > done}
+        done, window = 0, 4 * self.longest
+        while done < len(text):
+            stop = min(done + window, len(text))
+            sizes, found = self.paths(text, done, stop)
+            common = stop - done
+            if stop < len(text):  # the next piece starts at one of the last boundaries
+                ways = []
+                for end in range(common - self.longest + 1, common + 1):
+                    ways.append({end})
+                    while end:
+                        end -= sizes[end]
+                        ways[-1].add(end)
+                common = max(set.intersection(*ways))
+                if not common:
+                    window *= 2
+                    continue
+            ids, end = [], common
+            while end:
+                start = end - sizes[end]
+                if found[end] >= 0:
+                    ids.append(found[end])
+                else:
+                    ids += [self.bytes[x] for x in reversed(text[done + start].encode())]
+                end = start
+            yield from reversed(ids)
+            done, window = done + common, 4 * self.longest
 
     def __missing__(self, unit: str) -> bytes:
         packed = array("i", self.search(unit)).tobytes()
@@ -110,6 +125,12 @@ class PieceCodec(dict):
         return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:]
 
 
+@lru_cache(maxsize=1)
+def codec_of(model: bytes) -> PieceCodec:
+    """The codec of a model; a worker keeps it, and the units it knows, from task to task."""
+    return PieceCodec(model)
+
+
 def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ids, exact) for every whole text; a null or empty text has no ids.
 
@@ -118,7 +139,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = codec_of(model)
         for batch in batches:
             for k in range(0, batch.num_rows, 512):
                 part = batch.slice(k, 512)
@@ -140,7 +161,7 @@ def decode_ids(tokens: DataFrame, model: bytes, id_col: str = "doc_id", ids_col:
     kind = tokens.schema[id_col].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = codec_of(model)
         for batch in batches:
             texts = [None if x is None else codec.decode(np.array(x, np.int32)) for x in batch[ids_col].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch[id_col], pa.array(texts, pa.binary()).cast(pa.string())],
