@@ -239,14 +239,15 @@ class StumpBoost:
 
 def balanced_bags(train: DataFrame, bags: int, seed: int = 42) -> DataFrame:
     """(row_id, _bag): every minority row in every bag, plus per bag as many
-    majority rows, the ones first in that bag's hash order. A Bernoulli
-    filter at twice the needed rate bounds what is ranked."""
+    majority rows, the ones first in that bag's hash order. Only rows below a
+    hash bound are ranked; the bound leaves at least 60 rows to spare on
+    average, so that a bag never runs short."""
     rows = train.where(complete())
     c = rows.agg(F.count_if(F.col(LABEL) == 0).alias("n0"), F.count_if(F.col(LABEL) == 1).alias("n1")).first()
     n0, n1 = int(c["n0"]), int(c["n1"])
     bag = F.explode(F.sequence(F.lit(0), F.lit(bags - 1))).alias("_bag")
     minority = rows.where(F.col(LABEL) == 1).select(ROW_ID, bag)
-    rate = 1.0 if n0 == 0 else min(1.0, 2.0 * n1 / n0 + 1e-9)
+    rate = 1.0 if n0 == 0 else min(1.0, (2.0 * n1 + 60.0) / n0)
     major = rows.where(F.col(LABEL) == 0).select(ROW_ID, bag)
     key = F.concat(F.col("_bag").cast("string"), F.lit(":"), F.col(ROW_ID).cast("string"))
     major = major.where(hash_uniform(key, seed + 1) < F.lit(rate)).withColumn("_k", key)

@@ -19,12 +19,7 @@ from rarewatch.operators.curves import binned_roc_auc, ranking_metrics
 GRID_SIZE = 99
 FALSE_NEGATIVE_COST = 5000
 FALSE_POSITIVE_COST = 100
-
-
-def _small_side(df: DataFrame) -> DataFrame:
-    """Hint a dimension-sized frame (one row per run or model) for broadcast;
-    Spark still checks the hint against the broadcast size limit at run time."""
-    return F.broadcast(df)
+COST_RATIOS = (1, 2, 5, 10, 20, 50, 100, 200, 500, 1000)
 
 
 def normalize_scores(
@@ -35,7 +30,7 @@ def normalize_scores(
     group_cols = list(group_cols)
     s = nan_to_null(score)
     bounds = preds.groupBy(*group_cols).agg(F.min(s).alias("_lo"), F.max(s).alias("_hi"))
-    out = preds.join(_small_side(bounds), group_cols, "left")
+    out = preds.join(bounds, group_cols, "left")
     return out.withColumn(
         "normalized_score",
         F.when(
@@ -57,7 +52,7 @@ def run_models(runs: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("params").getItem("model_name").alias("model_name"),
     )
     c = catalog.select("model_name", "family", "imbalance_strategy", "model_type", "score_kind")
-    return r.join(_small_side(c), "model_name", "left").withColumn(
+    return r.join(c, "model_name", "left").withColumn(
         "score_kind", F.coalesce(F.col("score_kind"), F.lit("probability"))
     )
 
@@ -70,7 +65,7 @@ def unified_score(preds: DataFrame, runs: DataFrame, catalog: DataFrame) -> Data
     normality). Null or NaN scores give null.
     """
     kinds = run_models(runs, catalog).select("run_id", "score_kind")
-    p = preds.join(_small_side(kinds), "run_id", "left").withColumn(
+    p = preds.join(kinds, "run_id", "left").withColumn(
         "score_kind", F.coalesce(F.col("score_kind"), F.lit("probability"))
     )
     raw = nan_to_null("score")
@@ -81,7 +76,7 @@ def unified_score(preds: DataFrame, runs: DataFrame, catalog: DataFrame) -> Data
         .groupBy("run_id")
         .agg(F.min("_oriented").alias("_lo"), F.max("_oriented").alias("_hi"))
     )
-    p = p.join(_small_side(bounds), "run_id", "left")
+    p = p.join(bounds, "run_id", "left")
     scaled = F.when(
         F.col("_hi") > F.col("_lo"),
         (F.col("_oriented") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")),
@@ -240,6 +235,33 @@ def best_cost_threshold(sweep: DataFrame, group_cols: Sequence[str] = ("run_id",
     )
 
 
+def cost_curve(
+    sweep: DataFrame,
+    ratios: Sequence[int] = COST_RATIOS,
+    group_cols: Sequence[str] = ("run_id",),
+    false_positive_cost: int = FALSE_POSITIVE_COST,
+) -> DataFrame:
+    """Per group and cost ratio, the grid threshold with the lowest cost.
+
+    A ratio is the cost of a missed fraud divided by that of a false alarm.
+    Ties go to the smallest k.
+    """
+    ratio = F.explode(F.array(*map(F.lit, ratios))).alias("cost_ratio")
+    priced = sweep.select(*group_cols, "k", "threshold", "false_negatives", "false_positives", ratio)
+    cost = (F.col("false_negatives") * F.col("cost_ratio") + F.col("false_positives")) * F.lit(false_positive_cost)
+    row = F.struct(cost.cast("long").alias("cost"), "k", "threshold", "false_negatives", "false_positives")
+    best = priced.groupBy(*group_cols, "cost_ratio").agg(F.min(row).alias("b"))
+    return best.select(
+        *group_cols,
+        "cost_ratio",
+        "b.k",
+        F.col("b.threshold").alias("best_cost_threshold"),
+        F.col("b.cost").alias("minimum_business_cost"),
+        "b.false_negatives",
+        "b.false_positives",
+    )
+
+
 def business_cost(
     rows: DataFrame,
     threshold: float = 0.5,

@@ -103,6 +103,11 @@ def best_cost_threshold(spark: SparkSession, folder: str, split: str = "valid")
     return ev.best_cost_threshold(ev.threshold_sweep(_rows(spark, folder, split)))
 
 
+def cost_curve(spark: SparkSession, folder: str, split: str = "valid") -> DataFrame:
+    """Cheapest threshold of every run for ten cost ratios, from 1 to 1000."""
+    return ev.cost_curve(ev.threshold_sweep(_rows(spark, folder, split)))
+
+
 def business_cost(
     spark: SparkSession, folder: str, split: str = "valid", threshold: float = 0.5
 ) -> DataFrame:
@@ -120,7 +125,7 @@ def run_scorecards(spark: SparkSession, folder: str, split: str = "valid") -> Da
     cards = ev.scorecard(_rows(spark, folder, split))
     tags = ev.run_models(tables.model_runs(spark, folder), tables.model_catalog(spark, folder))
     tags = tags.select("run_id", "model_name", "family", "imbalance_strategy", "model_type")
-    out = cards.join(F.broadcast(tags), "run_id", "left")
+    out = cards.join(tags, "run_id", "left")
     head = ["run_id", "model_name", "family", "imbalance_strategy", "model_type"]
     return out.select(*head, *[c for c in cards.columns if c != "run_id"])
 
@@ -139,7 +144,7 @@ def leaderboard(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     cost threshold; the top k rows."""
     cards = run_scorecards(spark, folder, "valid")
     runs = tables.model_runs(spark, folder).where(F.col("experiment") == "model_benchmark")
-    cards = cards.join(F.broadcast(runs.select("run_id")), "run_id")
+    cards = cards.join(runs.select("run_id"), "run_id")
     order = [
         F.col("default_pr_auc").desc_nulls_last(),
         F.col("best_f1_f1_score").desc_nulls_last(),

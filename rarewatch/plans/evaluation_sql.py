@@ -163,6 +163,18 @@ SELECT run_id, k, threshold AS best_cost_threshold, business_cost AS minimum_bus
 FROM ranked WHERE r = 1
 """
 
+COST_CURVE_SQL = """
+WITH sweep AS (""" + THRESHOLD_SWEEP_SQL + """),
+priced AS (
+  SELECT *, 100 * (cost_ratio * false_negatives + false_positives) AS cost
+  FROM sweep, unnest([1, 2, 5, 10, 20, 50, 100, 200, 500, 1000]) AS r(cost_ratio)
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY run_id, cost_ratio ORDER BY cost, k) AS r FROM priced)
+SELECT run_id, cost_ratio, k, threshold AS best_cost_threshold, cost AS minimum_business_cost,
+       false_negatives, false_positives
+FROM ranked WHERE r = 1
+"""
+
 CLASSIFICATION_REPORT_SQL = "WITH " + UNIFIED_CTE + "," + _CONFUSION.format(t="0.5::DOUBLE") + """,
 per AS (
   SELECT run_id, tp, fp, fn, tn, tp + fp + fn + tn AS n,

@@ -52,15 +52,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that plain Python IO can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Input for a CPU-heavy Arrow pass. A small table scanned into fewer
     partitions than the cluster has cores is spread round-robin over the

@@ -2,8 +2,9 @@
 
 Requests are read as a file stream with a declared schema. An exact
 re-delivery (same request id and arrival time) is dropped with streaming
-de-duplication whose state is bounded by a watermark on the arrival time; a
-retry arrives later and is answered again. Scores go to a Parquet sink
+de-duplication; a retry arrives later and is answered again. The state keeps
+every delivery's id and time, without a watermark, since a request counts
+however late its file comes. Scores go to a Parquet sink
 (exactly once through the sink log and the checkpoint); the counters and the
 probability histogram are streaming aggregates whose state lives in the
 checkpoint and whose totals are published after every micro-batch.
@@ -27,9 +28,6 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
-# Arrival times may run late; de-duplication state older than this is dropped.
-LATENESS = "7 days"
-
 HISTOGRAM_BOUNDS = [0.01, 0.05, 0.10, 0.20, 0.40, 0.60, 0.80, 0.90, 0.95, 0.99, float("inf")]
 
 
@@ -53,7 +51,7 @@ def _as_glob(path: str) -> str:
 def deliveries(requests: DataFrame, endpoints) -> DataFrame:
     """One row per distinct (request id, arrival) of the given endpoints."""
     sel = requests.where(F.col("endpoint").isin(*endpoints))
-    return sel.withWatermark("received_at", LATENESS).dropDuplicates(["request_id", "received_at"])
+    return sel.dropDuplicates(["request_id", "received_at"])
 
 
 def scored_single_requests(requests: DataFrame, scorer: TreeScorer) -> DataFrame:

@@ -17,6 +17,7 @@ CASES = [
     (jobs.threshold_sweep, sql.THRESHOLD_SWEEP_SQL),
     (jobs.best_f1_threshold, sql.BEST_F1_THRESHOLD_SQL),
     (jobs.best_cost_threshold, sql.BEST_COST_THRESHOLD_SQL),
+    (jobs.cost_curve, sql.COST_CURVE_SQL),
     (jobs.business_cost, sql.BUSINESS_COST_SQL),
     (jobs.classification_report, sql.CLASSIFICATION_REPORT_SQL),
     (jobs.risk_level, sql.RISK_LEVEL_SQL),

@@ -127,6 +127,11 @@ def test_scan_requests_shapes(spark):
         (5, t, "/predict-batch", '[{"features": [1, 2e3]}, {"features": ["1"]}]'),
         (6, t, "/predict-batch", '{"features": [1]}'),
         (7, t, "/explain", '{\n  "features" : [ 1.5 ,\n -2E-1 ]\n}'),
+        (8, t, "/predict", '{"features": [1, 2]} x'),
+        (9, t, "/predict-batch", "[1, 2]"),
+        (10, t, "/predict", '{"features": [' + ",".join(["1.5"] * 100_000) + "]}"),
+        (11, t, "/predict", '{"features": []}'),
+        (12, t, "/predict-batch", '[{"features": [1]}] []'),
     ]
     got = {
         (r["request_id"], r["item"]): r
@@ -140,6 +145,9 @@ def test_scan_requests_shapes(spark):
     assert got[(5, 1)]["features"] is None and got[(5, 1)]["error"]
     assert got[(6, None)]["error"]
     assert got[(7, 0)]["features"] == [1.5, -0.2]
+    assert all(got[(i, None)]["error"] for i in (8, 9, 12))
+    assert got[(10, 0)]["n_features"] == 100_000
+    assert got[(11, 0)]["features"] == []
 
 
 def test_parse_feature_text(spark):

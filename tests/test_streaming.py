@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import duck
@@ -35,8 +36,10 @@ def test_stream_score_equals_batch(spark, sf001):
     assert (m["error"].isna() == m["error_b"].isna()).all()
 
 
-def test_restart_between_files(spark, sf001):
-    raw = duck(sf001, "SELECT * FROM score_requests ORDER BY received_at, request_id")
+@pytest.mark.parametrize("order", ["ASC", "DESC"])
+def test_restart_between_files(spark, sf001, order):
+    """Every delivery is scored once, also when the newer file comes first."""
+    raw = duck(sf001, f"SELECT * FROM score_requests ORDER BY received_at {order}, request_id")
     root = tempfile.mkdtemp(prefix="stream-restart-")
     src = os.path.join(root, "in")
     os.makedirs(src)
