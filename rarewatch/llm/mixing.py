@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 BLOCK_CHARS = 200_000
 PERIOD = 1_000
-ROWS_A_PART = 20_000
+ROWS_A_PART = 1_000
 HASHES = 2**31
 
 
