@@ -9,6 +9,7 @@ this order whose common prefix is as long as a window are repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -83,10 +84,8 @@ def suffix_repeats(texts: list[bytes], length: int) -> list[np.ndarray]:
     window = window[:-1]
     order = suffix_order(data, length, window)
     order = order[window[order]]
-    places = order.tolist()
-    same = np.fromiter(
-        (data[a:a + length] == data[b:b + length] for a, b in zip(places, places[1:])), bool, max(len(places) - 1, 0)
-    )
+    prefixes = [data[a:a + length] for a in order.tolist()]
+    same = np.fromiter(map(eq, prefixes, prefixes[1:]), bool, max(len(prefixes) - 1, 0))
     found = np.zeros(len(data), bool)
     found[order[:-1][same]] = True
     found[order[1:][same]] = True

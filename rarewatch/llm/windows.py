@@ -17,7 +17,7 @@ import xxhash
 
 POS_BITS = 24
 SLICE = 1 << POS_BITS
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17  # arrays of a few times this size stay in a core's cache
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
