@@ -12,10 +12,13 @@ vectorised pass per partition continues the sums from there.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rarewatch.session import cut_lineage
 
@@ -48,3 +51,29 @@ class SortedSlices:
             tot = slices.groupby(GROUP)[self.weights].sum()
             for key, row in tot.iterrows():
                 self.totals[key] = tuple(float(row[w]) for w in self.weights)
+
+
+def running_sums(df: DataFrame, order: str, weights: Sequence[str]) -> DataFrame:
+    """Adds ``cum_<weight>`` columns: the sum of each weight over the rows of the
+    same GROUP up to and including this one, in ascending ``order``."""
+    sliced = SortedSlices(df, F.col(order), weights)
+    offsets, names = sliced.offsets, list(weights)
+    schema = T.StructType([*df.schema.fields, *[T.StructField(f"cum_{w}", T.DoubleType()) for w in names]])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, reached = None, np.zeros(len(names))
+        for b in batches:
+            if b.empty:
+                continue
+            pid, groups = int(b[PID].iloc[0]), b[GROUP].to_numpy()
+            values = b[names].to_numpy(dtype=np.float64)
+            cum = np.empty_like(values)
+            starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+            for s, e in zip(starts, np.r_[starts[1:], len(groups)]):
+                if groups[s] != last:
+                    last, reached = groups[s], np.array(offsets[(pid, groups[s])])
+                cum[s:e] = reached + np.cumsum(values[s:e], axis=0)
+                reached = cum[e - 1]
+            yield b.drop(columns=PID).assign(**{f"cum_{w}": cum[:, i] for i, w in enumerate(names)})
+
+    return sliced.frame.mapInPandas(run, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rarewatch.columns import PROCESSED_FEATURES
@@ -63,11 +63,17 @@ def champion_test_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("run_id", "row_id", "y_true", "score")
 
 
-def _finalize(spark: SparkSession, folder: str, family: str):
+def champion_trial(spark: SparkSession, folder: str, family: str) -> Row:
+    """The family's best recovered trial with its deployment threshold."""
     trial = best_trials(spark, folder).where(F.col("model_name") == family)
     trial = rn.deployment_threshold(trial).first()
     if trial is None:
         raise rn.UnknownExperiment(f"no recovered tuning trial for {family!r}")
+    return trial
+
+
+def _finalize(spark: SparkSession, folder: str, family: str):
+    trial = champion_trial(spark, folder, family)
     t = float(trial["deployment_threshold"])
     rows = champion_test_rows(spark, folder).persist()
     conf = ev.confusion_at(rows, t, ["run_id"])

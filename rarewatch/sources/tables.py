@@ -15,6 +15,7 @@ TABLE_NAMES = (
     "card_txn",
     "run_predictions",
     "score_requests",
+    "served_versions",
     "model_catalog",
     "model_runs",
     "model_versions",
@@ -61,6 +62,11 @@ def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "score_requests").dropDuplicates()
 
 
+def served_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The version that answered each delivery; a repeated row counts once."""
+    return read_table(spark, folder, "served_versions").dropDuplicates(["request_id", "received_at"])
+
+
 def champion_run_id(runs: DataFrame) -> DataFrame:
     """One-row frame with the run of the champion hold-out experiment."""
     return runs.where(F.col("experiment") == "champion_holdout").select("run_id")

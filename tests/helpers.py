@@ -10,6 +10,7 @@ TABLES = (
     "card_txn",
     "run_predictions",
     "score_requests",
+    "served_versions",
     "model_catalog",
     "model_runs",
     "model_versions",
