@@ -110,21 +110,32 @@ def binned_roc_auc(
     group_cols: Sequence[str],
     score: str = "score",
     label: str = "y_true",
-    bins: int = 1 << 20,
+    bins: int = 1000,
 ) -> DataFrame:
-    """ROC area from scores binned to ``bins`` equal cells of [0, 1].
+    """ROC area from scores counted in cells between ``bins`` quantiles of each
+    group, wherever its scores crowd.
 
-    Each group has at most ``bins + 1`` cells, so the running sum is a bounded
-    window per group whatever the data size. Pairs inside one cell count half,
-    which bounds the error by the share of (positive, negative) pairs sharing
-    a cell; with 2^20 cells that stays far below 0.002 unless scores crowd
-    into intervals a millionth wide. Scores must lie in [0, 1].
-    """
+    A score equal to a quantile has a cell of its own, so that heavy ties count
+    exactly; any other cell holds about one part in ``bins`` of the group's rows.
+    Pairs inside a cell count half, which keeps the error near 1 / ``bins``. The
+    driver holds the quantiles: ``bins`` numbers per group."""
     group_cols = list(group_cols)
-    cell = F.least(F.lit(bins), F.greatest(F.lit(0), F.floor(F.col(score) * F.lit(float(bins)))))
     y = F.col(label).cast("long")
-    cells = df.groupBy(*group_cols, cell.alias("_cell")).agg(
-        F.sum(y).alias("_p"), F.sum(F.lit(1) - y).alias("_n")
+    rows = df.select(*group_cols, group_key(group_cols).alias(GROUP), F.col(score).cast("double").alias("_s"), y.alias("_y"))
+    cuts = F.percentile_approx("_s", [i / bins for i in range(bins + 1)], 10 * bins).alias("cuts")
+    bounds = {r[GROUP]: np.unique(r["cuts"]) for r in rows.groupBy(GROUP).agg(cuts).collect()}
+
+    @F.pandas_udf("int")
+    def cell(group: pd.Series, value: pd.Series) -> pd.Series:
+        out = np.zeros(len(value), dtype=np.int32)
+        s = value.to_numpy(np.float64)
+        for key, at in group.groupby(group).indices.items():
+            below = np.searchsorted(bounds[key], s[at], side="left")
+            out[at] = below + np.searchsorted(bounds[key], s[at], side="right")
+        return pd.Series(out)
+
+    cells = rows.withColumn("_cell", cell(GROUP, "_s")).groupBy(*group_cols, "_cell").agg(
+        F.sum("_y").alias("_p"), F.sum(F.lit(1) - F.col("_y")).alias("_n")
     )
     w = (
         Window.partitionBy(*group_cols)

@@ -55,7 +55,7 @@ def roc_auc(spark: SparkSession, folder: str, split: str = "valid") -> DataFrame
 
 
 def approx_roc_auc(spark: SparkSession, folder: str, split: str = "valid") -> DataFrame:
-    """ROC area per run from 2^20 score cells: bounded work per run."""
+    """ROC area per run from cells between score quantiles: bounded work per run."""
     return ev.approx_roc_auc(_rows(spark, folder, split)).select(
         "run_id", "positives", "negatives", "roc_auc"
     )

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same
+from rarewatch.operators.curves import binned_roc_auc, ranking_metrics
 from rarewatch.plans import evaluation_jobs as jobs
 from rarewatch.plans import evaluation_sql as sql
 
@@ -52,3 +53,13 @@ def test_approx_roc_close_to_exact(spark, sf001):
     assert (both["roc_auc"].isna() == both["roc_auc_a"].isna()).all()
     d = (both["roc_auc"] - both["roc_auc_a"]).abs().dropna()
     assert (d <= 0.002).all()
+
+
+def test_approximate_area_of_crowded_scores(spark):
+    rows = spark.range(20000).select(
+        F.when(F.col("id") % 2 == 0, "tiny").otherwise("tied").alias("run_id"),
+        (F.col("id") >= 16000).cast("int").alias("y_true"), "id",
+    ).withColumn("score", F.when(F.col("run_id") == "tiny", F.col("id") * 1e-12).otherwise(F.floor(F.col("id") / 9000) / 10))
+    exact = {r["run_id"]: r["roc_auc"] for r in ranking_metrics(rows, ["run_id"]).collect()}
+    near = {r["run_id"]: r["roc_auc"] for r in binned_roc_auc(rows, ["run_id"]).collect()}
+    assert near == pytest.approx(exact, abs=0.002) and near["tied"] == pytest.approx(exact["tied"], abs=1e-12)
