@@ -3,8 +3,8 @@ per-round undersampling.
 
 Features are binned once on train quantiles. Each round is one pass over the
 binned rows: every partition turns the current row weights into weighted
-class histograms per (bag, feature, bin) with NumPy; the histograms (a
-few thousand numbers) are summed on the driver, which picks each bag's
+class histograms per (bag, feature, bin) with NumPy; Spark sums them by cell
+and the driver, which receives one histogram per bag, picks each bag's
 stump by Gini gain and its vote from the weighted error. Row weights are a
 function of the stumps so far; the accumulated log-weight is materialised
 every ``refresh`` rounds with a checkpoint, so a round evaluates at most
@@ -13,6 +13,7 @@ every ``refresh`` rounds with a checkpoint, so a round evaluates at most
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 
 from rarewatch.columns import LABEL, PROCESSED_FEATURES, ROW_ID
 from rarewatch.functions import hash_uniform
-from rarewatch.operators.learners import complete, scored_frame
+from rarewatch.operators.learners import StoredParameters, complete
 from rarewatch.operators.sampling import hash_rank
 from rarewatch.session import cut_lineage, spread
 
@@ -56,14 +57,25 @@ def _mix(a: np.ndarray) -> np.ndarray:
         return z ^ (z >> np.uint64(31))
 
 
-def round_uniform(row_ids: np.ndarray, round_no: int, seed: int) -> np.ndarray:
-    key = _mix(row_ids.astype(np.uint64) ^ _mix(np.array([seed * 1_000_003 + round_no], dtype=np.uint64)))
-    return (key >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+def equal_draw(position: np.ndarray, size: int, total: int, round_no: int, seed: int) -> np.ndarray:
+    """Which rows a round draws: exactly ``size`` of ``total`` rows that are
+    numbered from 0 in random order. Each round renumbers them by a random
+    multiplier without a common factor with ``total`` and a random shift."""
+    if size >= total:
+        return np.ones(len(position), dtype=bool)
+    rng = np.random.default_rng([seed, round_no])
+    limit = min(total, (1 << 62) // total)
+    step = int(rng.integers(1, limit + 1))
+    while math.gcd(step, total) > 1:
+        step = int(rng.integers(1, limit + 1))
+    return (position * step + int(rng.integers(total))) % total < size
 
 
-class StumpBoost:
+class StumpBoost(StoredParameters):
     """``bags`` independent boosted stump ensembles over the same rows."""
 
+    fitted = ("edges", "stumps")
+
     def __init__(self, rounds: int = 300, rate: float = 0.05, bags: int = 1, undersample_each_round: bool = False,
                  refresh: int = 25, seed: int = 42, cols: Sequence[str] = PROCESSED_FEATURES):
         self.rounds = rounds
@@ -94,46 +106,54 @@ class StumpBoost:
             data = data.join(member, ROW_ID, "inner")
         else:
             data = data.withColumn("_in", F.sequence(F.lit(0), F.lit(self.bags - 1)))
+        counts = rows.agg(F.count_if(F.col(LABEL) == 0).alias("n0"), F.count_if(F.col(LABEL) == 1).alias("n1")).first()
+        major = 0 if counts["n1"] <= counts["n0"] else 1
+        small, large = sorted((int(counts["n0"]), int(counts["n1"])))
+        if self.rus:
+            data = hash_rank(data, "_y", ROW_ID, self.seed)
+        else:
+            data = data.withColumn("_rank", F.lit(1).cast("long"))
         state = cut_lineage(spread(data.withColumn("_acc", F.array_repeat(F.lit(0.0), self.bags))))
         n_bins = max(len(e) for e in self.edges) + 1
         d, bags = len(self.cols), self.bags
         since = [0] * bags
-        counts = train.where(complete(self.cols)).agg(
-            F.count_if(F.col(LABEL) == 0).alias("n0"), F.count_if(F.col(LABEL) == 1).alias("n1")
-        ).first()
-        keep_major = 1.0 if counts["n0"] == 0 else min(1.0, counts["n1"] / counts["n0"])
-        schema = T.StructType([T.StructField("h", T.ArrayType(T.DoubleType()))])
+        shape = (2, bags, d, n_bins, 2)
+        schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("v", T.DoubleType())])
         for t in range(self.rounds):
             recent = [s[len(s) - since[b]:] if since[b] else [] for b, s in enumerate(self.stumps)]
             rus, seed, round_no = self.rus, self.seed, t
 
             def hist(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-                h = np.zeros((2, bags, d, n_bins, 2))
+                h = np.zeros(shape)
                 for bt in batches:
                     if bt.empty:
                         continue
                     bins = np.array(bt["_bins"].tolist(), dtype=np.int64)
                     y = bt["_y"].to_numpy(np.int64)
-                    acc = np.array(bt["_acc"].tolist(), dtype=float)
+                    logw = np.array(bt["_acc"].tolist(), dtype=float)
+                    member = np.zeros((len(y), bags), dtype=bool)
+                    member[np.repeat(np.arange(len(y)), bt["_in"].str.len()), np.concatenate(bt["_in"].tolist())] = True
                     sample = np.ones(len(y), dtype=bool)
                     if rus:
-                        u = round_uniform(bt[ROW_ID].to_numpy(np.int64), round_no, seed)
-                        sample = (y == 1) | (u < keep_major)
+                        drawn = equal_draw(bt["_rank"].to_numpy(np.int64) - 1, small, large, round_no, seed)
+                        sample = (y != major) | drawn
+                    cell = (np.arange(d) * n_bins + bins) * 2 + y[:, None]
                     for b in range(bags):
-                        inb = np.array([b in set(v) for v in bt["_in"]])
-                        logw = acc[:, b].copy()
                         for s in recent[b]:
-                            logw += s[4] * StumpBoost._stump_miss(bins, y, s)
-                        w = np.exp(logw) * inb
-                        for which, mask in ((0, sample), (1, np.ones_like(sample))):
-                            ww = w * mask
-                            for f in range(d):
-                                idx = bins[:, f] * 2 + y
-                                h[which, b, f] += np.bincount(idx, weights=ww, minlength=n_bins * 2).reshape(n_bins, 2)
-                yield pd.DataFrame({"h": [h.ravel().tolist()]})
-
-            parts = state.mapInPandas(hist, schema).collect()
-            total = np.sum([np.array(p["h"]) for p in parts], axis=0).reshape(2, bags, d, n_bins, 2)
+                            logw[:, b] += s[4] * StumpBoost._stump_miss(bins, y, s)
+                        w = np.exp(logw[:, b]) * member[:, b]
+                        for which, weight in enumerate((w * sample, w)):
+                            h[which, b] += np.bincount(
+                                cell.ravel(), weights=np.repeat(weight, d), minlength=d * n_bins * 2
+                            ).reshape(d, n_bins, 2)
+                flat = h.ravel()
+                used = np.flatnonzero(flat)
+                yield pd.DataFrame({"i": used.astype(np.int32), "v": flat[used]})
+
+            sums = state.mapInPandas(hist, schema).groupBy("i").agg(F.sum("v").alias("v")).toPandas()
+            total = np.zeros(math.prod(shape))
+            total[sums["i"].to_numpy()] = sums["v"].to_numpy()
+            total = total.reshape(shape)
             for b in range(bags):
                 stump = self._choose(total[0, b], total[1, b])
                 if stump is None:

@@ -12,6 +12,7 @@ space (32 x 32) and scored as column expressions or Arrow batches.
 from __future__ import annotations
 
 import importlib
+import json
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -79,6 +80,25 @@ def margin_score() -> Column:
     return vector_to_array(F.col("rawPrediction"))[1]
 
 
+class StoredParameters:
+    """Save and load for learners whose fitted state is a few small arrays: the
+    attributes named in ``fitted``, written as one JSON text."""
+
+    fitted: tuple[str, ...] = ()
+
+    def save(self, path: str) -> str:
+        text = json.dumps({name: getattr(self, name) for name in self.fitted}, default=lambda a: a.tolist())
+        frame = SparkSession.active().createDataFrame([(text,)], "parameters string")
+        frame.coalesce(1).write.parquet(path)
+        return path
+
+    def load(self, path: str):
+        text = SparkSession.active().read.parquet(path).first()["parameters"]
+        for name, value in json.loads(text).items():
+            setattr(self, name, value)
+        return self
+
+
 class MLlibLearner:
     """An MLlib estimator on the assembled features, with its weighting rule."""
 
@@ -173,8 +193,8 @@ def gradient_boosting(variant: str) -> MLlibLearner:
     if variant == "exact":
         est = GBTClassifier(maxIter=300, maxDepth=3, stepSize=0.05, maxBins=1024, seed=SEED)
     elif variant == "histogram":
-        # At most 31 leaves: depth-wise trees of depth 4 hold 16, depth 5 hold 32.
-        est = GBTClassifier(maxIter=300, maxDepth=5, stepSize=0.05, maxBins=255, seed=SEED)
+        # At most 31 leaves: the deepest whole tree within the limit has depth 4.
+        est = GBTClassifier(maxIter=300, maxDepth=4, stepSize=0.05, maxBins=255, seed=SEED)
     else:
         raise ValueError(f"unknown variant {variant!r}")
     return MLlibLearner(f"gradient_boosting_{variant}", _common(est), "none")
@@ -183,8 +203,9 @@ def gradient_boosting(variant: str) -> MLlibLearner:
 BOOSTING_PRESETS = {
     # depth 5, row and column sampling 0.8, positives weighted by neg/pos.
     "depthwise": dict(maxDepth=5, subsamplingRate=0.8, featureSubsetStrategy="0.8", weighting="pos_weight"),
-    # at most 31 leaves grown depth-wise (depth 5), balanced class weights.
-    "leafwise": dict(maxDepth=5, subsamplingRate=1.0, featureSubsetStrategy="all", weighting="balanced"),
+    # at most 31 leaves (the deepest whole tree within the limit has depth 4),
+    # balanced class weights.
+    "leafwise": dict(maxDepth=4, subsamplingRate=1.0, featureSubsetStrategy="all", weighting="balanced"),
     # depth-6 trees, balanced class weights.
     "symmetric": dict(maxDepth=6, subsamplingRate=1.0, featureSubsetStrategy="all", weighting="balanced"),
 }
@@ -213,21 +234,40 @@ def mlp_classifier(max_iter: int = 50, block: int = 512) -> MLlibLearner:
 
 
 # Baselines.
-def majority_scores(train: DataFrame, rows: DataFrame) -> DataFrame:
-    c = train.where(complete()).agg(
-        F.count_if(F.col(LABEL) == 1).alias("n1"), F.count_if(F.col(LABEL) == 0).alias("n0")
-    ).first()
-    p = 1.0 if c["n1"] > c["n0"] else 0.0
-    return scored_frame(rows.where(complete()), rows, F.lit(p))
+class MajorityClass(StoredParameters):
+    """Always predicts the most frequent training class."""
+
+    fitted = ("probability",)
+
+    def fit(self, train: DataFrame) -> "MajorityClass":
+        c = train.where(complete()).agg(
+            F.count_if(F.col(LABEL) == 1).alias("n1"), F.count_if(F.col(LABEL) == 0).alias("n0")
+        ).first()
+        self.probability = 1.0 if c["n1"] > c["n0"] else 0.0
+        return self
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        return scored_frame(rows.where(complete()), rows, F.lit(self.probability))
+
+
+class StratifiedGuess(StoredParameters):
+    """Predicts fraud at random with the training positive rate."""
 
-def stratified_scores(train: DataFrame, rows: DataFrame, seed: int = SEED) -> DataFrame:
-    c = train.where(complete()).agg(
-        F.count_if(F.col(LABEL) == 1).alias("n1"), F.count(F.lit(1)).alias("n")
-    ).first()
-    prior = c["n1"] / c["n"] if c["n"] else 0.0
-    s = (hash_uniform(ROW_ID, seed) < F.lit(prior)).cast("double")
-    return scored_frame(rows.where(complete()), rows, s)
+    fitted = ("prior", "seed")
+
+    def __init__(self, seed: int = SEED):
+        self.seed = seed
+
+    def fit(self, train: DataFrame) -> "StratifiedGuess":
+        c = train.where(complete()).agg(
+            F.count_if(F.col(LABEL) == 1).alias("n1"), F.count(F.lit(1)).alias("n")
+        ).first()
+        self.prior = c["n1"] / c["n"] if c["n"] else 0.0
+        return self
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        guess = (hash_uniform(ROW_ID, self.seed) < F.lit(self.prior)).cast("double")
+        return scored_frame(rows.where(complete()), rows, guess)
 
 
 # Closed-form learners from class moments.
@@ -273,88 +313,118 @@ def class_moments(train: DataFrame, cols: Sequence[str] = FEATURES) -> dict:
     return out
 
 
-def gaussian_nb_scores(train: DataFrame, rows: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
-    """Posterior of Class 1 under independent normal features per class."""
-    fit = train.where(complete(cols))
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.avg(c).alias(f"m{i}"), F.var_pop(c).alias(f"v{i}")]
-    per = {int(r[LABEL]): r for r in fit.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"), *aggs).collect()}
-    overall = fit.agg(*[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(cols)]).first()
-    eps = 1e-9 * max(float(overall[f"v{i}"] or 0.0) for i in range(len(cols)))
-    n_total = sum(float(r["n"]) for r in per.values())
-    if 1 not in per:
-        return scored_frame(rows.where(complete(cols)), rows, F.lit(0.0))
-    if 0 not in per:
-        return scored_frame(rows.where(complete(cols)), rows, F.lit(1.0))
-
-    def log_joint(k: int) -> Column:
-        r = per[k]
-        total = F.lit(float(np.log(float(r["n"]) / n_total)))
-        for i, c in enumerate(cols):
-            var = float(r[f"v{i}"] or 0.0) + eps
-            total = total - F.lit(0.5 * np.log(2 * np.pi * var)) - (F.col(c) - F.lit(float(r[f"m{i}"]))) ** 2 / F.lit(2 * var)
+class GaussianNaiveBayes(StoredParameters):
+    """Independent normal features within each class; a class absent from the
+    training rows has probability 0."""
+
+    fitted = ("shares", "means", "variances")
+
+    def __init__(self, cols: Sequence[str] = FEATURES):
+        self.cols = list(cols)
+
+    def fit(self, train: DataFrame) -> "GaussianNaiveBayes":
+        fit = train.where(complete(self.cols))
+        spread = [F.var_pop(c).alias(f"v{i}") for i, c in enumerate(self.cols)]
+        centre = [F.avg(c).alias(f"m{i}") for i, c in enumerate(self.cols)]
+        per = {int(r[LABEL]): r for r in fit.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"), *centre, *spread).collect()}
+        overall = fit.agg(*spread).first()
+        eps = 1e-9 * max(float(v or 0.0) for v in overall)
+        total = sum(r["n"] for r in per.values())
+        every = range(len(self.cols))
+        self.shares = [per[k]["n"] / total if k in per else 0.0 for k in (0, 1)]
+        self.means = [[float(per[k][f"m{i}"]) for i in every] if k in per else [] for k in (0, 1)]
+        self.variances = [[float(per[k][f"v{i}"]) + eps for i in every] if k in per else [] for k in (0, 1)]
+        return self
+
+    def _log_joint(self, k: int) -> Column:
+        total = F.lit(float(np.log(self.shares[k])))
+        for c, m, v in zip(self.cols, self.means[k], self.variances[k]):
+            total = total - F.lit(0.5 * float(np.log(2 * np.pi * v))) - (F.col(c) - F.lit(m)) ** 2 / F.lit(2 * v)
         return total
 
-    diff = log_joint(1) - log_joint(0)
-    return scored_frame(rows.where(complete(cols)), rows, F.lit(1.0) / (F.lit(1.0) + F.exp(-diff)))
+    def score(self, rows: DataFrame) -> DataFrame:
+        if 0.0 in self.shares:
+            s = F.lit(float(self.shares[1] > 0))
+        else:
+            s = F.lit(1.0) / (F.lit(1.0) + F.exp(self._log_joint(0) - self._log_joint(1)))
+        return scored_frame(rows.where(complete(self.cols)), rows, s, self.cols)
 
 
-def lda_scores(train: DataFrame, rows: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
-    """Two-class linear discriminant with pooled covariance: the posterior of
-    Class 1 is a logistic function of a linear score."""
-    mom = class_moments(train, cols)
-    if 0 not in mom or 1 not in mom:
+def _both_classes(train: DataFrame, cols: Sequence[str]) -> dict:
+    moments = class_moments(train, cols)
+    if 0 not in moments or 1 not in moments:
         raise ValueError("discriminant analysis needs train rows of both classes")
-    n = sum(m[0] for m in mom.values())
-    means = {k: m[1] / m[0] for k, m in mom.items()}
-    scatter = sum(m[2] - m[0] * np.outer(means[k], means[k]) for k, m in mom.items())
-    cov = scatter / (n - len(mom))
-    inv = np.linalg.pinv(cov)
-    w = inv @ (means[1] - means[0])
-    b = -0.5 * (means[1] @ inv @ means[1] - means[0] @ inv @ means[0]) + np.log(mom[1][0] / mom[0][0])
-    z = F.lit(float(b))
-    for i, c in enumerate(cols):
-        z = z + F.lit(float(w[i])) * F.col(c)
-    return scored_frame(rows.where(complete(cols)), rows, F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
+    return moments
+
+
+class LinearDiscriminant(StoredParameters):
+    """Class means with one pooled covariance: the posterior of Class 1 is a
+    logistic function of a linear score."""
+
+    fitted = ("weights", "intercept")
+
+    def __init__(self, cols: Sequence[str] = FEATURES):
+        self.cols = list(cols)
+
+    def fit(self, train: DataFrame) -> "LinearDiscriminant":
+        mom = _both_classes(train, self.cols)
+        n = sum(m[0] for m in mom.values())
+        means = {k: m[1] / m[0] for k, m in mom.items()}
+        scatter = sum(m[2] - m[0] * np.outer(means[k], means[k]) for k, m in mom.items())
+        inv = np.linalg.pinv(scatter / (n - len(mom)))
+        self.weights = (inv @ (means[1] - means[0])).tolist()
+        gap = means[1] @ inv @ means[1] - means[0] @ inv @ means[0]
+        self.intercept = float(-0.5 * gap + np.log(mom[1][0] / mom[0][0]))
+        return self
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        z = F.lit(self.intercept)
+        for c, w in zip(self.cols, self.weights):
+            z = z + F.lit(w) * F.col(c)
+        s = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+        return scored_frame(rows.where(complete(self.cols)), rows, s, self.cols)
 
 
 class SingularCovariance(ValueError):
     """A class covariance matrix is singular, so its density is undefined."""
 
 
-def qda_scores(train: DataFrame, rows: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
-    """Quadratic discriminant: one covariance per class, scored in Arrow batches."""
-    mom = class_moments(train, cols)
-    if 0 not in mom or 1 not in mom:
-        raise ValueError("discriminant analysis needs train rows of both classes")
-    n = sum(m[0] for m in mom.values())
-    params = {}
-    for k, (nk, s, g) in mom.items():
-        mu = s / nk
-        cov = (g - nk * np.outer(mu, mu)) / max(nk - 1.0, 1.0)
-        sign, logdet = np.linalg.slogdet(cov)
-        if nk < 2 or sign <= 0 or np.linalg.cond(cov) > 1e12:
-            raise SingularCovariance(f"class {k} covariance is singular")
-        params[k] = (mu, np.linalg.inv(cov), logdet, np.log(nk / n))
-    names = list(cols)
+class QuadraticDiscriminant(StoredParameters):
+    """One covariance matrix per class, without regularisation; scored in Arrow
+    batches."""
+
+    fitted = ("means", "inverses", "constants")
+
+    def __init__(self, cols: Sequence[str] = FEATURES):
+        self.cols = list(cols)
+
+    def fit(self, train: DataFrame) -> "QuadraticDiscriminant":
+        mom = _both_classes(train, self.cols)
+        n = sum(m[0] for m in mom.values())
+        self.means, self.inverses, self.constants = [], [], []
+        for k in (0, 1):
+            nk, s, g = mom[k]
+            mu = s / nk
+            cov = (g - nk * np.outer(mu, mu)) / max(nk - 1.0, 1.0)
+            sign, logdet = np.linalg.slogdet(cov)
+            if nk < 2 or sign <= 0 or np.linalg.cond(cov) > 1e12:
+                raise SingularCovariance(f"class {k} covariance is singular")
+            self.means.append(mu)
+            self.inverses.append(np.linalg.inv(cov))
+            self.constants.append(float(np.log(nk / n) - 0.5 * logdet))
+        return self
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            x = b[names].to_numpy(dtype=float)
-            ll = {}
-            for k, (mu, inv, logdet, lp) in params.items():
-                d = x - mu
-                ll[k] = lp - 0.5 * logdet - 0.5 * np.einsum("ij,jk,ik->i", d, inv, d)
-            diff = ll[1] - ll[0]
-            yield pd.DataFrame({ROW_ID: b[ROW_ID], "y_true": b[LABEL], "score": 1.0 / (1.0 + np.exp(-diff))})
-
-    schema = T.StructType(
-        [T.StructField(ROW_ID, T.LongType()), T.StructField("y_true", T.IntegerType()),
-         T.StructField("score", T.DoubleType())]
-    )
-    ok = rows.where(complete(cols)).select(ROW_ID, LABEL, *names).mapInPandas(run, schema)
-    missing = rows.where(~complete(cols)).select(
-        ROW_ID, F.col(LABEL).alias("y_true"), F.lit(None).cast("double").alias("score")
-    )
-    return ok.unionByName(missing)
+    def score(self, rows: DataFrame) -> DataFrame:
+        names = self.cols
+        params = [(np.asarray(m), np.asarray(v), c) for m, v, c in zip(self.means, self.inverses, self.constants)]
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for b in batches:
+                x = b[names].to_numpy(dtype=float)
+                log = [c - 0.5 * np.einsum("ij,jk,ik->i", x - mu, inv, x - mu) for mu, inv, c in params]
+                score = 1.0 / (1.0 + np.exp(np.clip(log[0] - log[1], -700, 700)))
+                yield pd.DataFrame({ROW_ID: b[ROW_ID], LABEL: b[LABEL], "_s": score})
+
+        schema = f"{ROW_ID} long, {LABEL} int, _s double"
+        ok = rows.where(complete(names)).select(ROW_ID, LABEL, *names).mapInPandas(run, schema)
+        return scored_frame(ok, rows, F.col("_s"), names)

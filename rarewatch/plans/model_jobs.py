@@ -1,12 +1,21 @@
 """Learner jobs: fit on the train split of the preprocessed transactions and
-score every valid row as (row_id, y_true, score)."""
+score every valid row as (row_id, y_true, score).
+
+Each ``fit_*`` function takes train rows and returns a fitted learner with
+``score`` and ``save``; the benchmark fits its configurations with the same ones.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarewatch.columns import LABEL
 from rarewatch.operators import learners as ln
+from rarewatch.operators.anomaly import IsolationForest, OneClassBoundary
+from rarewatch.operators.boosting import StumpBoost, balanced_bags
+from rarewatch.operators.forest import LevelForest, balanced_bootstrap_table, fit_table
+from rarewatch.operators.online import RULES, OnlineLinear
 from rarewatch.plans.prepare_jobs import processed
 
 
@@ -14,179 +23,169 @@ def train_valid(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return processed(spark, folder, ["train"]), processed(spark, folder, ["valid"])
 
 
-def _n_complete(train: DataFrame) -> int:
-    return train.where(ln.complete()).count()
+def _scored(spark: SparkSession, folder: str, fit) -> DataFrame:
+    train, valid = train_valid(spark, folder)
+    return fit(train).score(valid)
 
 
-def _mllib(spark: SparkSession, folder: str, build) -> DataFrame:
+def _variants(spark: SparkSession, folder: str, column: str, fits: dict) -> DataFrame:
     train, valid = train_valid(spark, folder)
-    learner = build(train)
-    return learner.fit(train).score(valid)
+    out = None
+    for name, fit in fits.items():
+        scored = fit(train).score(valid).select(F.lit(name).alias(column), "row_id", "y_true", "score")
+        out = scored if out is None else out.unionByName(scored)
+    return out
+
+
+def _complete_rows(train: DataFrame) -> int:
+    return train.where(ln.complete()).count()
+
+
+def fit_logistic_regression(train: DataFrame) -> ln.MLlibLearner:
+    return ln.logistic_regression(_complete_rows(train)).fit(train)
+
+
+def fit_ridge(train: DataFrame) -> ln.MLlibLearner:
+    return ln.ridge_classifier(_complete_rows(train)).fit(train)
+
+
+def fit_linear_svc(train: DataFrame) -> ln.MLlibLearner:
+    return ln.linear_svc(_complete_rows(train)).fit(train)
+
+
+def fit_bagged_trees(train: DataFrame) -> ln.MLlibLearner:
+    return ln.random_forest(100, 10, "all", "balanced", "bagged_trees").fit(train)
+
+
+def fit_isolation_forest(train: DataFrame) -> IsolationForest:
+    """Isolation forest on the legitimate rows."""
+    return IsolationForest().fit(train.where(F.col(LABEL) == 0))
+
+
+def fit_one_class(train: DataFrame) -> OneClassBoundary:
+    """One-class boundary around the legitimate rows. The share outside is the
+    share of fraud; gamma is one over the features' number times their variance."""
+    rows = train.where(ln.complete())
+    stats = rows.agg(F.count_if(F.col(LABEL) == 1).alias("p"), F.count(F.lit(1)).alias("n")).first()
+    values = rows.select(F.explode(F.array(*ln.FEATURES)).alias("v"))
+    var = values.agg(F.var_pop("v")).first()[0] or 1.0
+    nu = stats["p"] / stats["n"] if stats["n"] else 0.01
+    return OneClassBoundary(nu=nu, gamma=1.0 / (len(ln.FEATURES) * var)).fit(train.where(F.col(LABEL) == 0))
+
+
+def fit_adaboost(train: DataFrame, rounds: int = 300, rate: float = 0.05) -> StumpBoost:
+    return StumpBoost(rounds, rate).fit(train)
+
+
+def fit_easy_ensemble(train: DataFrame, bags: int = 20, rounds: int = 300, rate: float = 0.05) -> StumpBoost:
+    return StumpBoost(rounds, rate, bags=bags).fit(train, balanced_bags(train, bags))
+
+
+def fit_rusboost(train: DataFrame, rounds: int = 300, rate: float = 0.05) -> StumpBoost:
+    return StumpBoost(rounds, rate, undersample_each_round=True).fit(train)
+
+
+def fit_random_splits(train: DataFrame, trees: int, depth: int, weighting: str = "balanced") -> LevelForest:
+    """Randomised-split trees: sqrt(32) features tried per split, every row in
+    every tree."""
+    return LevelForest(trees, depth, max_features=5, splitter="random").fit(fit_table(train, weighting=weighting))
+
+
+def fit_balanced_forest(train: DataFrame, trees: int = 300) -> LevelForest:
+    """Depth-12 trees, each grown on its own class-balanced bootstrap sample."""
+    table = balanced_bootstrap_table(train, trees)
+    return LevelForest(trees, 12, max_features=5, splitter="binned").fit(table, stacked=True)
 
 
 def baseline_majority(spark: SparkSession, folder: str) -> DataFrame:
-    train, valid = train_valid(spark, folder)
-    return ln.majority_scores(train, valid)
+    return _scored(spark, folder, lambda t: ln.MajorityClass().fit(t))
 
 
 def baseline_stratified(spark: SparkSession, folder: str) -> DataFrame:
-    train, valid = train_valid(spark, folder)
-    return ln.stratified_scores(train, valid)
+    return _scored(spark, folder, lambda t: ln.StratifiedGuess().fit(t))
 
 
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
-    return _mllib(spark, folder, lambda t: ln.logistic_regression(_n_complete(t)))
+    return _scored(spark, folder, fit_logistic_regression)
 
 
 def ridge_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return _mllib(spark, folder, lambda t: ln.ridge_classifier(_n_complete(t)))
+    return _scored(spark, folder, fit_ridge)
 
 
 def linear_svc(spark: SparkSession, folder: str) -> DataFrame:
-    return _mllib(spark, folder, lambda t: ln.linear_svc(_n_complete(t)))
+    return _scored(spark, folder, fit_linear_svc)
 
 
 def gaussian_nb(spark: SparkSession, folder: str) -> DataFrame:
-    train, valid = train_valid(spark, folder)
-    return ln.gaussian_nb_scores(train, valid)
+    return _scored(spark, folder, lambda t: ln.GaussianNaiveBayes().fit(t))
 
 
 def lda_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    train, valid = train_valid(spark, folder)
-    return ln.lda_scores(train, valid)
+    return _scored(spark, folder, lambda t: ln.LinearDiscriminant().fit(t))
 
 
 def qda_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    train, valid = train_valid(spark, folder)
-    return ln.qda_scores(train, valid)
+    return _scored(spark, folder, lambda t: ln.QuadraticDiscriminant().fit(t))
 
 
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
-    return _mllib(spark, folder, lambda t: ln.decision_tree())
+    return _scored(spark, folder, lambda t: ln.decision_tree().fit(t))
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
-    return _mllib(spark, folder, lambda t: ln.random_forest())
+    return _scored(spark, folder, lambda t: ln.random_forest().fit(t))
 
 
 def bagged_trees(spark: SparkSession, folder: str) -> DataFrame:
-    return _mllib(spark, folder, lambda t: ln.random_forest(100, 10, "all", "balanced", "bagged_trees"))
-
-
-def _variants(spark: SparkSession, folder: str, column: str, builders: dict) -> DataFrame:
-    train, valid = train_valid(spark, folder)
-    out = None
-    for name, build in builders.items():
-        scored = build().fit(train).score(valid).select(F.lit(name).alias(column), "row_id", "y_true", "score")
-        out = scored if out is None else out.unionByName(scored)
-    return out
-
-
-def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
-    return _variants(
-        spark, folder, "variant",
-        {v: (lambda v=v: ln.gradient_boosting(v)) for v in ("exact", "histogram")},
-    )
-
-
-def weighted_boosting(spark: SparkSession, folder: str) -> DataFrame:
-    return _variants(
-        spark, folder, "preset",
-        {p: (lambda p=p: ln.weighted_boosting(p)) for p in ln.BOOSTING_PRESETS},
-    )
+    return _scored(spark, folder, fit_bagged_trees)
 
 
 def mlp_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return _mllib(spark, folder, lambda t: ln.mlp_classifier())
-
-
-def _legit(train: DataFrame) -> DataFrame:
-    return train.where(F.col("Class") == 0)
+    return _scored(spark, folder, lambda t: ln.mlp_classifier().fit(t))
 
 
 def isolation_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """Isolation forest on legitimate train rows; valid rows scored riskier-higher."""
-    from rarewatch.operators.anomaly import IsolationForest
-
-    train, valid = train_valid(spark, folder)
-    return IsolationForest().fit(_legit(train)).score(valid)
+    return _scored(spark, folder, fit_isolation_forest)
 
 
 def one_class_boundary(spark: SparkSession, folder: str) -> DataFrame:
-    """One-class RBF boundary around legitimate train rows."""
-    from rarewatch.operators.anomaly import OneClassBoundary
+    return _scored(spark, folder, fit_one_class)
 
-    train, valid = train_valid(spark, folder)
-    fit = train.where(ln.complete())
-    stats = fit.agg(F.count_if(F.col("Class") == 1).alias("p"), F.count(F.lit(1)).alias("n")).first()
-    long = fit.select(F.explode(F.array(*[F.col(c) for c in ln.FEATURES])).alias("v"))
-    var = long.agg(F.var_pop("v")).first()[0] or 1.0
-    gamma = 1.0 / (len(ln.FEATURES) * var)
-    nu = stats["p"] / stats["n"] if stats["n"] else 0.01
-    return OneClassBoundary(nu=nu, gamma=gamma).fit(_legit(train)).score(valid)
 
+def adaboost(spark: SparkSession, folder: str) -> DataFrame:
+    return _scored(spark, folder, fit_adaboost)
 
-def adaboost(spark: SparkSession, folder: str, rounds: int = 300, rate: float = 0.05) -> DataFrame:
-    """Discrete adaptive boosting of stumps (SAMME), 300 rounds at rate 0.05."""
-    from rarewatch.operators.boosting import StumpBoost
 
-    train, valid = train_valid(spark, folder)
-    return StumpBoost(rounds, rate).fit(train).score(valid)
+def easy_ensemble(spark: SparkSession, folder: str) -> DataFrame:
+    return _scored(spark, folder, fit_easy_ensemble)
 
 
-def easy_ensemble(spark: SparkSession, folder: str, bags: int = 20, rounds: int = 300, rate: float = 0.05) -> DataFrame:
-    """Mean of adaptive-boosting models, one per balanced undersampled bag."""
-    from rarewatch.operators.boosting import StumpBoost, balanced_bags
+def rusboost(spark: SparkSession, folder: str) -> DataFrame:
+    return _scored(spark, folder, fit_rusboost)
 
-    train, valid = train_valid(spark, folder)
-    members = balanced_bags(train, bags)
-    return StumpBoost(rounds, rate, bags=bags).fit(train, members).score(valid)
 
+def balanced_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return _scored(spark, folder, fit_balanced_forest)
 
-def rusboost(spark: SparkSession, folder: str, rounds: int = 300, rate: float = 0.05) -> DataFrame:
-    """Adaptive boosting that fits each round on all minority rows and a fresh
-    equal draw of majority rows, while error and weights use all train rows."""
-    from rarewatch.operators.boosting import StumpBoost
 
-    train, valid = train_valid(spark, folder)
-    return StumpBoost(rounds, rate, undersample_each_round=True).fit(train).score(valid)
+def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
+    fits = {v: lambda t, v=v: ln.gradient_boosting(v).fit(t) for v in ("exact", "histogram")}
+    return _variants(spark, folder, "variant", fits)
+
+
+def weighted_boosting(spark: SparkSession, folder: str) -> DataFrame:
+    fits = {p: lambda t, p=p: ln.weighted_boosting(p).fit(t) for p in ln.BOOSTING_PRESETS}
+    return _variants(spark, folder, "preset", fits)
 
 
 def online_linear(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic-loss, passive-aggressive and perceptron learners, one fit per rule."""
-    from rarewatch.operators.online import RULES, OnlineLinear
-
-    train, valid = train_valid(spark, folder)
-    out = None
-    for rule in RULES:
-        scored = OnlineLinear(rule).fit(train).score(valid).select(F.lit(rule).alias("rule"), "row_id", "y_true", "score")
-        out = scored if out is None else out.unionByName(scored)
-    return out
+    return _variants(spark, folder, "rule", {r: lambda t, r=r: OnlineLinear(r).fit(t) for r in RULES})
 
 
 def extra_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """Randomised-split trees with balanced class weights: one tree of depth 10
-    ('single') and 300 trees of depth 12 ('ensemble'), sqrt(32) features tried
-    per split, every train row in every tree."""
-    from rarewatch.operators.forest import LevelForest, fit_table
-
-    train, valid = train_valid(spark, folder)
-    data = fit_table(train)
-    out = None
-    for variant, trees, depth in (("single", 1, 10), ("ensemble", 300, 12)):
-        forest = LevelForest(trees, depth, max_features=5, splitter="random").fit(data)
-        scored = forest.score(valid).select(F.lit(variant).alias("variant"), "row_id", "y_true", "score")
-        out = scored if out is None else out.unionByName(scored)
-    return out
-
-
-def balanced_forest(spark: SparkSession, folder: str, trees: int = 300) -> DataFrame:
-    """Forest of 300 depth-12 trees, each grown on its own class-balanced
-    bootstrap sample (every fraud row and as many drawn legitimate rows),
-    sqrt(32) features tried per split over quantile bins."""
-    from rarewatch.operators.forest import LevelForest, balanced_bootstrap_table
-
-    train, valid = train_valid(spark, folder)
-    table = balanced_bootstrap_table(train, trees)
-    forest = LevelForest(trees, 12, max_features=5, splitter="binned").fit(table, stacked=True)
-    return forest.score(valid)
+    """One randomised-split tree of depth 10 ('single') and 300 of depth 12
+    ('ensemble')."""
+    sizes = {"single": (1, 10), "ensemble": (300, 12)}
+    return _variants(spark, folder, "variant", {v: lambda t, s=s: fit_random_splits(t, *s) for v, s in sizes.items()})

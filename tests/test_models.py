@@ -9,6 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rarewatch.operators import learners as ln
+from rarewatch.operators.anomaly import IsolationForest, OneClassBoundary
+from rarewatch.operators.boosting import StumpBoost, equal_draw
+from rarewatch.operators.neighbor_learners import NeighborVote
+from rarewatch.operators.online import OnlineLinear
 from rarewatch.plans.model_jobs import train_valid
 
 
@@ -56,3 +60,31 @@ def test_gram_matrix_partials_equal_direct_sums(spark, sf001):
         assert n == len(x)
         np.testing.assert_allclose(s, x.sum(axis=0), rtol=1e-9, atol=1e-9)
         np.testing.assert_allclose(g, x.T @ x, rtol=1e-9, atol=1e-7)
+
+
+@pytest.mark.parametrize("build", [
+    ln.MajorityClass,
+    ln.StratifiedGuess,
+    ln.GaussianNaiveBayes,
+    ln.LinearDiscriminant,
+    lambda: ln.QuadraticDiscriminant(["V1", "V2"]),
+    lambda: OnlineLinear("perceptron", max_epochs=3),
+    lambda: StumpBoost(6, undersample_each_round=True, refresh=4),
+    lambda: IsolationForest(trees=10),
+    lambda: OneClassBoundary(nu=0.1, gamma=0.01, steps=5),
+    lambda: NeighborVote(3),
+], ids=["majority", "stratified", "naive_bayes", "lda", "qda", "online", "stumps", "isolation", "one_class", "neighbours"])
+def test_small_models_survive_save_and_load(spark, sf001, build):
+    train, valid = train_valid(spark, sf001)
+    learner = build().fit(train)
+    path = os.path.join(tempfile.mkdtemp(prefix="learner-"), "model")
+    learner.save(path)
+    a, b = _sorted(learner.score(valid)), _sorted(build().load(path).score(valid))
+    assert a["row_id"].tolist() == sorted(r[0] for r in valid.select("row_id").collect())
+    np.testing.assert_allclose(a["score"].fillna(-1), b["score"].fillna(-1))
+
+
+def test_every_round_draws_as_many_rows_as_the_small_class():
+    for total, size in ((10, 4), (997, 5), (1000, 1), (6, 6), (3, 9)):
+        for round_no in range(20):
+            assert equal_draw(np.arange(total), size, total, round_no, 42).sum() == min(size, total)
