@@ -32,7 +32,7 @@ BINS = 32
 
 
 def bin_edges(train: DataFrame, cols: Sequence[str], bins: int = BINS) -> list[list[float]]:
-    probs = [i / bins for i in range(1, bins)]
+    probs = F.lit([i / bins for i in range(1, bins)])
     row = train.agg(*[F.percentile_approx(c, probs, 10000).alias(c) for c in cols]).first()
     return [sorted(set(row[c] or [])) for c in cols]
 

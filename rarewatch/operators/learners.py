@@ -19,7 +19,6 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
@@ -129,7 +128,7 @@ class MLlibLearner:
 
     def save(self, path: str) -> str:
         """Writes the fitted MLlib model with its own writer."""
-        self.model.write().overwrite().save(path)
+        self.model.write().save(path)
         return path
 
     def load(self, path: str) -> "MLlibLearner":
@@ -189,44 +188,6 @@ def random_forest(trees: int = 300, max_depth: int = 12, subset: str = "sqrt", w
     return MLlibLearner(name, est, weighting)
 
 
-def gradient_boosting(variant: str) -> MLlibLearner:
-    if variant == "exact":
-        est = GBTClassifier(maxIter=300, maxDepth=3, stepSize=0.05, maxBins=1024, seed=SEED)
-    elif variant == "histogram":
-        # At most 31 leaves: the deepest whole tree within the limit has depth 4.
-        est = GBTClassifier(maxIter=300, maxDepth=4, stepSize=0.05, maxBins=255, seed=SEED)
-    else:
-        raise ValueError(f"unknown variant {variant!r}")
-    return MLlibLearner(f"gradient_boosting_{variant}", _common(est), "none")
-
-
-BOOSTING_PRESETS = {
-    # depth 5, row and column sampling 0.8, positives weighted by neg/pos.
-    "depthwise": dict(maxDepth=5, subsamplingRate=0.8, featureSubsetStrategy="0.8", weighting="pos_weight"),
-    # at most 31 leaves (the deepest whole tree within the limit has depth 4),
-    # balanced class weights.
-    "leafwise": dict(maxDepth=4, subsamplingRate=1.0, featureSubsetStrategy="all", weighting="balanced"),
-    # depth-6 trees, balanced class weights.
-    "symmetric": dict(maxDepth=6, subsamplingRate=1.0, featureSubsetStrategy="all", weighting="balanced"),
-}
-
-BOOSTING_PARAMS = {"maxIter", "stepSize", "maxDepth", "subsamplingRate", "featureSubsetStrategy",
-                   "minInstancesPerNode", "minInfoGain", "maxBins", "weighting"}
-
-
-def weighted_boosting(preset: str, rounds: int = 400, rate: float = 0.05, **overrides) -> MLlibLearner:
-    """Class-weighted boosted trees; a parameter without a counterpart is an error."""
-    if preset not in BOOSTING_PRESETS:
-        raise ValueError(f"unknown preset {preset!r}")
-    unknown = set(overrides) - BOOSTING_PARAMS
-    if unknown:
-        raise ValueError(f"parameters without a counterpart: {sorted(unknown)}")
-    p = {**BOOSTING_PRESETS[preset], "maxIter": rounds, "stepSize": rate, **overrides}
-    weighting = p.pop("weighting")
-    est = GBTClassifier(seed=SEED, weightCol="weight", **p)
-    return MLlibLearner(f"weighted_boosting_{preset}", _common(est), weighting)
-
-
 def mlp_classifier(max_iter: int = 50, block: int = 512) -> MLlibLearner:
     est = _common(MultilayerPerceptronClassifier(layers=[len(FEATURES), 64, 32, 2], blockSize=block,
                                                  maxIter=max_iter, seed=SEED, solver="l-bfgs"))

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,8 @@ from rarewatch.columns import PROCESSED_FEATURES
 from rarewatch.session import spread
 
 MAX_NODES = 2_000_000
+NODE_TABLE = ("tree_id int, node_id int, feature_index int, split_value double, "
+              "left_child int, right_child int, leaf_value double, cover double")
 
 
 @dataclass
@@ -100,6 +102,14 @@ class TreeEnsemble:
             )
         return cls(trees, feature_names)
 
+    def save(self, path: str) -> None:
+        """Writes the nodes as a table to a new folder."""
+        SparkSession.active().createDataFrame(self.to_records(), NODE_TABLE).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, feature_names=PROCESSED_FEATURES) -> "TreeEnsemble":
+        return cls.from_records(spark.read.parquet(path).orderBy("tree_id", "node_id").collect(), feature_names)
+
     # Scoring as a column expression.
     def _node_expr(self, nodes: dict[int, Node], i: int, cols: list[Column]) -> Column:
         n = nodes[i]

@@ -7,11 +7,14 @@ Each ``fit_*`` function takes train rows and returns a fitted learner with
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarewatch.columns import LABEL
 from rarewatch.operators import learners as ln
+from rarewatch.operators import boosted_trees as bt
 from rarewatch.operators.anomaly import IsolationForest, OneClassBoundary
 from rarewatch.operators.boosting import StumpBoost, balanced_bags
 from rarewatch.operators.forest import LevelForest, balanced_bootstrap_table, fit_table
@@ -29,10 +32,13 @@ def _scored(spark: SparkSession, folder: str, fit) -> DataFrame:
 
 
 def _variants(spark: SparkSession, folder: str, column: str, fits: dict) -> DataFrame:
+    """The scores of several fits, which run at the same time."""
     train, valid = train_valid(spark, folder)
+    with ThreadPoolExecutor(len(fits)) as pool:
+        learners = dict(zip(fits, pool.map(lambda fit: fit(train), fits.values())))
     out = None
-    for name, fit in fits.items():
-        scored = fit(train).score(valid).select(F.lit(name).alias(column), "row_id", "y_true", "score")
+    for name, learner in learners.items():
+        scored = learner.score(valid).select(F.lit(name).alias(column), "row_id", "y_true", "score")
         out = scored if out is None else out.unionByName(scored)
     return out
 
@@ -170,12 +176,12 @@ def balanced_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
-    fits = {v: lambda t, v=v: ln.gradient_boosting(v).fit(t) for v in ("exact", "histogram")}
+    fits = {v: lambda t, v=v: bt.gradient_boosting(v).fit(t) for v in ("exact", "histogram")}
     return _variants(spark, folder, "variant", fits)
 
 
 def weighted_boosting(spark: SparkSession, folder: str) -> DataFrame:
-    fits = {p: lambda t, p=p: ln.weighted_boosting(p).fit(t) for p in ln.BOOSTING_PRESETS}
+    fits = {p: lambda t, p=p: bt.weighted_boosting(p).fit(t) for p in bt.PRESETS}
     return _variants(spark, folder, "preset", fits)
 
 
