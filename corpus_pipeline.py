@@ -1,11 +1,15 @@
 """A training corpus from raw documents, in stages that each write their result.
 
 Each stage takes (spark, docs, folder) and returns the documents for the next,
-with the same columns; the last returns their SentencePiece ids.
+with the same columns; the last returns their SentencePiece ids and their
+position in the mix.
 """
 
 from __future__ import annotations
 
+import re
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +44,25 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return placed.repartitionByRange("slot", "start").sortWithinPartitions("slot", "start").select("row.*")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, position) of a table just read from Parquet files.
+
+    ``position`` counts the documents in the order in which they were written.
+    Spark reads files by size and not in that order, so it comes from the file
+    names and the rows' places in the files. The driver gathers a row per file.
+    """
+    rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    files = rows.groupBy("file").agg(F.count(F.lit(1)).alias("n")).collect()
+    files.sort(key=lambda f: [int(x) if x.isdigit() else x for x in re.split("([0-9]+)", f.file)])
+    before = accumulate((f.n for f in files), initial=0)
+    starts = docs.sparkSession.createDataFrame([(f.file, n) for f, n in zip(files, before)], "file string, before long")
+    return rows.join(F.broadcast(starts), "file").select("doc_id", "text", (F.col("before") + F.col("row")).alias("position"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """SentencePiece ids of every document, in the order of the mix."""
-    return pieces.encode_texts(docs, jobs.piece_model()).select("doc_id", "ids")
+    """SentencePiece ids of every document, and its ``position`` in the mix, whose files ``docs`` reads."""
+    found = pieces.encode_texts(numbered(docs), jobs.piece_model(), position=F.col("position"))
+    return found.select("doc_id", "ids", "position")
 
 
 STAGES = [

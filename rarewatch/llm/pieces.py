@@ -19,7 +19,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from .base import keyed_texts, real_id
 
@@ -131,12 +131,16 @@ def codec_of(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", **more: Column
+) -> DataFrame:
     """(id, ids, exact) for every whole text; a null or empty text has no ids.
 
     ``model`` is the content of a SentencePiece model file. ``exact`` tells
-    whether decoding the ids gives the text back, byte for byte.
+    whether decoding the ids gives the text back, byte for byte. ``more`` adds
+    columns of the input by name.
     """
+    others = list(more)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(model)
@@ -148,12 +152,15 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
-                     pa.array([codec.decode(x) == text for x, text in zip(ids, data)], pa.bool_())],
-                    names=["id", "ids", "exact"],
+                     pa.array([codec.decode(x) == text for x, text in zip(ids, data)], pa.bool_()),
+                     *(part[c] for c in others)],
+                    names=["id", "ids", "exact", *others],
                 )
 
-    texts = keyed_texts(docs, id_col, text_col).select("id", "data")
-    return texts.mapInArrow(run, "id long, ids array<int>, exact boolean").select(real_id(id_col), "ids", "exact")
+    texts = keyed_texts(docs, id_col, text_col, **more).drop("version")
+    kinds = "".join(f", `{c}` {texts.schema[c].dataType.simpleString()}" for c in others)
+    out = texts.mapInArrow(run, f"id long, ids array<int>, exact boolean{kinds}")
+    return out.select(real_id(id_col), "ids", "exact", *others)
 
 
 def decode_ids(tokens: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

@@ -266,4 +266,22 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, odd):
     good = corpus_pipeline.drop_low_quality(spark, docs, odd).join(labels, "doc_id").count()
     assert good >= 0.95 * docs.join(labels, "doc_id").count()
     final = corpus_pipeline.run(spark, odd)
-    assert final.columns == ["doc_id", "ids"] and final.count() == left.count()
+    assert final.columns == ["doc_id", "ids", "position"] and final.count() == left.count()
+    assert sorted(x.position for x in final.collect()) == list(range(left.count()))
+
+
+def test_encoded_documents_know_their_place_in_the_mix(spark, tmp_path):
+    docs = spark.createDataFrame(
+        [(i, "word " * (1 + i % 7 * (i % 3) ** 6), "abc"[i % 3]) for i in range(3000)], SCHEMA + ", source string"
+    )
+    placed = mixing.mix_sources(docs).orderBy("slot", "start").collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        corpus_pipeline.mix(spark, docs, "").write.parquet(f"{tmp_path}/mix")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    mixed = spark.read.parquet(f"{tmp_path}/mix")
+    assert len(mixed.inputFiles()) > 1
+    found = corpus_pipeline.encode(spark, mixed, "").orderBy("position").collect()
+    assert [x.position for x in found] == list(range(3000))
+    assert [x.doc_id for x in found] == [x.row.doc_id for x in placed]
