@@ -145,13 +145,15 @@ def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
 def near_duplicates(
     docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """(id, version, code, component): the near-duplicate component of every document.
+    """(id, version, code, root, component): the near-duplicate component of every document.
 
     Documents are linked if their fingerprints differ in at most ``radius``
     bits, and ``component`` is the smallest id that links reach, the document's
     own included. Texts without words share fingerprint zero and are linked
     like any other. ``id`` is never null here: a null id counts as the smallest
-    (``base.NULL_ID``). Rows that repeat an id each have their own result.
+    (``base.NULL_ID``). Rows that repeat an id each have their own result, so
+    different components may have the same smallest id; ``root``, the smallest
+    fingerprint of a component, tells them apart.
     """
     prints = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     codes = prints.groupBy("code").agg(F.min("id").alias("least"))
@@ -161,11 +163,11 @@ def near_duplicates(
     )
     members = stored(members, "fingerprint-components")
     smallest = members.groupBy("root").agg(F.min("least").alias("component"))
-    return prints.join(members.join(smallest, "root").select("code", "component"), "code")
+    return prints.join(members.join(smallest, "root").select("code", "root", "component"), "code")
 
 
 def one_of_each(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The columns of ``docs`` for one document of each component: the one with the smallest id."""
-    stay = found.where("id = component").groupBy("component").agg(F.min(F.struct("id", "version")).alias("one"))
+    stay = found.groupBy("root").agg(F.min(F.struct("id", "version")).alias("one"))
     rows = keyed_texts(docs, id_col, text_col, row=F.struct(*docs.columns)).drop("data")
     return rows.join(stay.select("one.*"), ["id", "version"]).dropDuplicates(["id", "version"]).select("row.*")

@@ -183,6 +183,16 @@ def test_fingerprints_and_components_equal_brute_force(spark):
     assert {x.doc_id for x in simhash.one_of_each(docs, found).collect()} == set(top)
 
 
+def test_one_of_each_keeps_different_texts_under_one_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (9, texts[4]),
+            (None, texts[5]), (3, texts[5])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    left = simhash.one_of_each(docs, simhash.near_duplicates(docs)).collect()
+    want = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, texts[5])]
+    assert Counter(map(tuple, left)) == Counter(want)
+
+
 def test_mix_stays_within_a_block_of_its_weights(spark):
     slots = mixing.quotas({"a": 5, "b": 3, "c": 0.01, "d": 2}, 100)
     order = [s for s, _, _ in mixing.schedule(slots)]
