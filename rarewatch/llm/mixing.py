@@ -2,52 +2,74 @@
 
 Each source is cut into blocks of about the same number of characters. Block i
 of a source with weight w is released at i / w and due at (i + 1) / w, and each
-slot goes to the released block that is due first. No source is then ever a
-whole block ahead of or behind its weight. Weights are multiples of one slot in
-a period, so the schedule of one period is worked out once and repeats.
+slot goes to the released block that is due first. Until it runs out, no source
+is then ever a whole block ahead of or behind its weight, however long the mix.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import islice
+from math import lcm
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from .base import stored
+
 BLOCK_CHARS = 200_000
-PERIOD = 1_000
+PLAN_ROWS = 1 << 16
 ROWS_A_PART = 1_000
 HASHES = 2**31
 
 
-def quotas(weights: Mapping[str, float], period: int) -> dict[str, int]:
-    """Slots of each source in a period: at least one each, and ``period`` in all."""
-    total = sum(weights.values())
-    exact = {s: (period - len(weights)) * w / total for s, w in weights.items()}
-    slots = {s: int(x) + 1 for s, x in exact.items()}
-    left = period - sum(slots.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:left]:
-        slots[s] += 1
-    return slots
-
-
-def schedule(slots: Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """(source, block of the period, slot of the period), earliest deadline first."""
-    period = sum(slots.values())
-    waiting = [(0, s, 0) for s in sorted(slots)]
-    ready: list[tuple[int, str, int]] = []
-    out = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, s, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(i + 1) * period // slots[s]), s, i))
-        _, s, i = heapq.heappop(ready)
-        out.append((s, i, slot))
-        if i + 1 < slots[s]:
-            heapq.heappush(waiting, ((i + 1) * period // slots[s], s, i + 1))
-    return out
+def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> Iterator[tuple[str, int, int]]:
+    """(source, block, slot) of every block, earliest deadline first.
+
+    ``blocks`` has the number of blocks of each source. A source that has run
+    out leaves its slots empty. Sources of weight zero follow after all others,
+    in equal parts. Weights are compared as whole numbers, so nothing is rounded.
+    """
+    slot = 0
+    weighted = {s: Fraction(weights[s]) for s in sorted(blocks) if weights[s] > 0}
+    for group in (weighted, {s: Fraction(1) for s in sorted(blocks) if s not in weighted}):
+        scale = lcm(*(w.denominator for w in group.values()))
+        shares = {s: int(w * scale) for s, w in group.items()}
+        total, begun = sum(shares.values()), slot
+        waiting = [(begun, s, 0) for s in shares]
+        ready: list[tuple[int, str, int]] = []
+        while waiting or ready:
+            if not ready:
+                slot = max(slot, waiting[0][0])
+            while waiting and waiting[0][0] <= slot:
+                _, s, i = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(i + 1) * total // shares[s]), s, i))
+            _, s, i = heapq.heappop(ready)
+            yield s, i, slot
+            slot += 1
+            if i + 1 < blocks[s]:
+                heapq.heappush(waiting, (begun + (i + 1) * total // shares[s], s, i + 1))
+
+
+def scheduled_blocks(spark: SparkSession, blocks: Mapping[str, int], weights: Mapping[str, float]) -> DataFrame:
+    """The schedule as a table. One task works it out and needs memory only for the sources."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            pass
+        places = schedule(blocks, weights)
+        while part := list(islice(places, PLAN_ROWS)):
+            source, block, slot = zip(*part)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(source, pa.string()), pa.array(block, pa.int64()), pa.array(slot, pa.int64())],
+                names=["source", "block", "slot"],
+            )
+
+    return stored(spark.range(0, 1, 1, 1).mapInArrow(run, "source string, block long, slot long"), "mix-slots")
 
 
 def mix_sources(
@@ -84,11 +106,8 @@ def mix_sources(
         target = {s: weights.get(s, min(weights.values())) for s in totals}
     else:
         target = {s: float(size) ** evenness for s, (_, size) in totals.items()}
-    slots = quotas(target, max(PERIOD, 10 * len(target))) if target else {}
-    plan = spark.createDataFrame(
-        [(s, slots[s], i, slot) for s, i, slot in schedule(slots)],
-        "source string, quota int, turn long, place long",
-    )
+    blocks = {s: (size - 1) // block_chars + 1 for s, (_, size) in totals.items()}
+    plan = scheduled_blocks(spark, blocks, target)
 
     parts = max((n for n, _ in totals.values()), default=0) // ROWS_A_PART + 1
     rows = rows.withColumn("part", F.floor(F.col("hash") * parts / HASHES))
@@ -102,10 +121,4 @@ def mix_sources(
     ).withColumn("start", F.col("offset") + F.col("inner")).withColumn(
         "block", F.floor(F.col("start") / block_chars)
     )
-    quota = plan.select("source", "quota").distinct()
-    turns = placed.join(F.broadcast(quota), "source").withColumn("turn", F.pmod("block", "quota"))
-    period = sum(slots.values())
-    return turns.join(F.broadcast(plan.drop("quota")), ["source", "turn"]).select(
-        "row", "source", "block",
-        (F.floor(F.col("block") / F.col("quota")) * F.lit(period) + F.col("place")).alias("slot"), "start",
-    )
+    return placed.join(plan, ["source", "block"]).select("row", "source", "block", "slot", "start")

@@ -194,12 +194,16 @@ def test_one_of_each_keeps_different_texts_under_one_id(spark):
 
 
 def test_mix_stays_within_a_block_of_its_weights(spark):
-    slots = mixing.quotas({"a": 5, "b": 3, "c": 0.01, "d": 2}, 100)
-    order = [s for s, _, _ in mixing.schedule(slots)]
-    assert sum(slots.values()) == 100 and min(slots.values()) == 1
-    for t in range(1, 101):
-        done = Counter(order[:t])
-        assert all(abs(done[s] - slots[s] * t / 100) < 1 for s in slots)
+    for weights in ({"a": 500, "b": 300, "c": 1, "d": 200}, {"big": 19} | {f"s{i}": 1 for i in range(19)}):
+        total, done = sum(weights.values()), Counter()
+        order = list(mixing.schedule({s: 5000 * w // total + 2 for s, w in weights.items()}, weights))
+        for t, (source, block, slot) in enumerate(order[:5000]):
+            assert (block, slot) == (done[source], t)
+            done[source] += 1
+            assert all(abs(done[s] * total - w * (t + 1)) < total for s, w in weights.items())
+    late = list(mixing.schedule({"a": 2, "b": 3, "none": 2}, {"a": 1, "b": 1, "none": 0}))
+    assert [s for s, *_ in late] == ["a", "b", "a", "b", "b", "none", "none"]
+    assert [t for *_, t in late] == [0, 1, 2, 3, 4, 5, 6] and list(mixing.schedule({}, {})) == []
     docs = spark.createDataFrame(
         [(i if i else None, "x" * (i % 50), "big" if i % 3 else None, i) for i in range(3000)] * 2,
         SCHEMA + ", source string, slot int",
