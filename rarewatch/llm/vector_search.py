@@ -140,20 +140,20 @@ def nearest_vectors(
     learned on at most ``sample_rows`` rows, but every row is indexed, in
     blocks of about ``block_rows``. Rows take no part if their id is null, or
     if their vector is null, zero, holds a null or non-finite component, or has
-    another length than the longest one sampled. A repeated id counts by the
-    largest of its vectors.
+    another length than most (of lengths equally frequent, the longest counts).
+    A repeated id counts by the largest of its vectors that take part.
     """
     odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(
         F.col("id").isNotNull() & F.col("vector").isNotNull() & ~odd & F.exists("vector", lambda x: x != 0)
-    ).groupBy("id").agg(F.max("vector").alias("vector"))
+    )
+    common = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    if common is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    rows = rows.where(F.size("vector") == common.width).groupBy("id").agg(F.max("vector").alias("vector"))
     rows = stored(rows, "vectors")
     sample = [r.vector for r in rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).collect()]
-    if not sample:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = max(map(len, sample))
-    rotation = learn_rotation(np.array([v for v in sample if len(v) == width]))
-    rows = rows.where(F.size("vector") == width)
+    rotation = learn_rotation(np.array(sample))
     # Of equal vectors only the k + 1 smallest ids can be among the k nearest of a query.
     order = Window.partitionBy("vector").orderBy("id")
     distinct = rows.withColumn("copy", F.row_number().over(order)).where(F.col("copy") <= k + 1).groupBy("vector").agg(

@@ -99,6 +99,15 @@ def test_nearest_vectors_recall_and_ties(spark):
     assert hits >= 0.9 * 300 and {g.query_id for g in got} == set(range(0, 3000, 50))
 
 
+def test_vectors_of_odd_length_leave_the_others_in(spark):
+    x = np.random.default_rng(7).normal(size=(300, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    odd = [(1000, [1.0] * 9), (1001, [1.0] * 3), (0, [9.0] * 9)]
+    got, want = (vector_search.nearest_vectors(spark.createDataFrame(r, "vec_id long, embedding array<double>")).collect()
+                 for r in (rows + odd, rows))
+    assert len(want) == 30 and sorted(got) == sorted(want)
+
+
 def test_substring_index_finds_the_whole_radius():
     codes = np.random.default_rng(2).integers(0, 2**63, 4000, dtype=np.uint64)
     index = vector_search.SubstringIndex(codes)
