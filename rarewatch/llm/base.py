@@ -20,7 +20,7 @@ def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(NULL_ID)).alias("id"),
-        F.hash(text).alias("version"),
+        F.xxhash64(text).alias("version"),
         text.cast("binary").alias("data"),
         *(column.alias(name) for name, column in more.items()),
     )

@@ -48,7 +48,7 @@ def _lines(texts: DataFrame, least: int) -> DataFrame:
                 names=["key", "key2", "id", "version", "line"],
             )
 
-    return texts.mapInArrow(run, "key long, key2 long, id long, version int, line int")
+    return texts.mapInArrow(run, "key long, key2 long, id long, version long, line int")
 
 
 def _stream(lines: DataFrame, docs: int) -> DataFrame:
@@ -67,7 +67,7 @@ def _stream(lines: DataFrame, docs: int) -> DataFrame:
             drop = (np.bincount(group, other_doc)[group] >= docs) & ~first_doc & ~cut
             yield batch.filter(pa.array(cut | drop)).append_column("open", pa.array(cut[cut | drop]))
 
-    return lines.mapInArrow(run, "key long, key2 long, id long, version int, line int, open boolean")
+    return lines.mapInArrow(run, "key long, key2 long, id long, version long, line int, open boolean")
 
 
 def common_line_bitmaps(
@@ -111,7 +111,7 @@ def common_line_bitmaps(
             )
 
     return gone.groupBy("id", "version").agg(F.collect_list("line").alias("lines")).mapInArrow(
-        pack, "id long, version int, dropped long, keep binary"
+        pack, "id long, version long, dropped long, keep binary"
     )
 
 

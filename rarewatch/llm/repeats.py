@@ -54,7 +54,7 @@ def window_runs(texts: DataFrame, split: Callable[[list[bytes]], Units], length:
                     names=["id", "version", "first", "last", "anchor", "digest"],
                 )
 
-    return texts.mapInArrow(run, "id long, version int, first int, last int, anchor long, digest long")
+    return texts.mapInArrow(run, "id long, version long, first int, last int, anchor long, digest long")
 
 
 def _surroundings(texts: DataFrame, wanted: DataFrame, split, length: int) -> DataFrame:

@@ -99,7 +99,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
                 [batch["id"], batch["version"], pa.array(codes.view(np.int64))], names=["id", "version", "code"]
             )
 
-    return keyed_texts(docs, id_col, text_col).mapInArrow(run, "id long, version int, code long")
+    return keyed_texts(docs, id_col, text_col).mapInArrow(run, "id long, version long, code long")
 
 
 def linked_codes(codes: DataFrame, radius: int) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from rarewatch.llm.repeated_bytes import remove_repeated_bytes, suffix_repeats
 from rarewatch.llm.repeated_words import factor_repeats, remove_repeated_words
@@ -83,3 +84,13 @@ def test_empty_table_and_repeated_rows(spark, remove):
     text = " ".join(f"word{i}" for i in range(90))
     twice = spark.createDataFrame([(1, text), (1, text), (1, "other"), (2, None)], "doc_id long, text string")
     assert sorted(len(r.kept) for r in remove(twice).collect()) == [0, 0, 0, 5]
+
+
+def test_texts_without_ids_keep_their_own_spans(spark):
+    """The numbers are chosen so that both texts have the same 32-bit hash."""
+    shared, other = (" ".join(f"{name}{i}" for i in range(20))[:100] for name in ("common", "other"))
+    rows = [(None, f"{shared}00002805"), (None, f"{other}00083508"), (5, shared)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert docs.where("doc_id is null").select(F.hash("text")).distinct().count() == 1
+    kept = {bytes(r.kept) for r in remove_repeated_bytes(docs, 70).collect()}
+    assert kept == {b"00002805", rows[1][1].encode(), b""}
