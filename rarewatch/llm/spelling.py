@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from .base import stored
 
-MOST_COUNTED = 1 << 20
+MOST_COUNTED = 1 << 17
 # Latin-1 bytes: A-Z to lower case, a-z and U+00C0 to U+00FF as they are, everything else to a space.
 LETTERS = bytes(b if 97 <= b <= 122 or b >= 0xC0 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
