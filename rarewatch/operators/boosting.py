@@ -1,20 +1,18 @@
 """Adaptive boosting of decision stumps (discrete SAMME), with bags and
 per-round undersampling.
 
-Features are binned once on train quantiles. Each round is one pass over the
-binned rows: every partition turns the current row weights into weighted
-class histograms per (bag, feature, bin) with NumPy; Spark sums them by cell
-and the driver, which receives one histogram per bag, picks each bag's
-stump by Gini gain and its vote from the weighted error. Row weights are a
-function of the stumps so far; the accumulated log-weight is materialised
-every ``refresh`` rounds with a checkpoint, so a round evaluates at most
-``refresh`` stumps per row and the lineage stays flat.
+Features are binned once on train quantiles. Each round sums the weighted class
+histograms per (bag, feature, bin) over all rows and picks each bag's stump by
+Gini gain and its vote from the weighted error (``steps`` runs the sums). Row
+weights are a function of the stumps so far and are brought up to date every
+``refresh`` rounds.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,9 +24,10 @@ from rarewatch.columns import LABEL, PROCESSED_FEATURES, ROW_ID
 from rarewatch.functions import hash_uniform
 from rarewatch.operators.learners import StoredParameters, complete
 from rarewatch.operators.sampling import hash_rank
-from rarewatch.session import cut_lineage, spread
+from rarewatch.operators.steps import Change, Steps, Total, blocks_of, fit_alone
 
 BINS = 32
+MOST_BAGS = 52
 
 
 def bin_edges(train: DataFrame, cols: Sequence[str], bins: int = BINS) -> list[list[float]]:
@@ -37,15 +36,9 @@ def bin_edges(train: DataFrame, cols: Sequence[str], bins: int = BINS) -> list[l
     return [sorted(set(row[c] or [])) for c in cols]
 
 
-def binned(df: DataFrame, edges: list[list[float]], cols: Sequence[str]) -> DataFrame:
-    """Adds ``_bins``: per feature, the number of edges below the value."""
-    exprs = []
-    for c, e in zip(cols, edges):
-        s = F.lit(0)
-        for v in e:
-            s = s + (F.col(c) > F.lit(float(v))).cast("int")
-        exprs.append(s)
-    return df.withColumn("_bins", F.array(*exprs))
+def bins_of(values: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
+    """Per row and feature, the number of edges below the value."""
+    return np.stack([np.searchsorted(np.array(e, float), x) for e, x in zip(edges, values.T)], 1)
 
 
 def _mix(a: np.ndarray) -> np.ndarray:
@@ -71,6 +64,96 @@ def equal_draw(position: np.ndarray, size: int, total: int, round_no: int, seed:
     return (position * step + int(rng.integers(total))) % total < size
 
 
+class StumpRows(NamedTuple):
+    """Bins [row, feature], labels, which bags hold each row, its number in a
+    random order of its class, and its log-weight in each bag."""
+
+    bins: np.ndarray
+    label: np.ndarray
+    member: np.ndarray
+    position: np.ndarray
+    logw: np.ndarray
+
+
+def missed(rows: StumpRows, stump: tuple, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+    f, b, left, right, _ = stump
+    return np.where(rows.bins[at, f] <= b, left, right) != rows.label[at]
+
+
+def reweighted(rows: StumpRows, recent: Sequence[Sequence[tuple]]) -> StumpRows:
+    """The rows with the votes of each bag's recent stumps in their weights."""
+    logw = rows.logw.copy()
+    for b, stumps in enumerate(recent):
+        for stump in stumps:
+            logw[:, b] += stump[4] * missed(rows, stump)
+    return rows._replace(logw=logw)
+
+
+def class_weights_by_bin(rows: StumpRows, recent, bins: int, sampled: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """Weight by bag, feature, bin and class of all rows; with ``sampled``, also of those rows only."""
+    width, bags = rows.bins.shape[1], rows.member.shape[1]
+    out = [np.zeros((bags, width, bins, 2)) for _ in range(1 if sampled is None else 2)]
+    for b in range(bags):
+        at = np.flatnonzero(rows.member[:, b])
+        logw = rows.logw[at, b]
+        for stump in recent[b]:
+            logw = logw + stump[4] * missed(rows, stump, at)
+        cell = ((np.arange(width) * bins + rows.bins[at]) * 2 + rows.label[at, None]).ravel()
+        weight = np.exp(logw)
+        for total, w in zip(out, (weight, None if sampled is None else weight * sampled[at])):
+            total[b] = np.bincount(cell, np.repeat(w, width), width * bins * 2).reshape(width, bins, 2)
+    return tuple(out)
+
+
+def best_stump(drawn: np.ndarray, every: np.ndarray, rate: float) -> tuple | None:
+    """(feature, last bin of the left side, class left, class right, vote): the
+    best split of the ``drawn`` weights [feature, bin, class] by Gini impurity;
+    its vote comes from its error on ``every`` row."""
+    sums = drawn.cumsum(1)
+    left, right = sums[:, :-1], sums[:, -1:] - sums[:, :-1]
+    n_left, n_right = left.sum(2), right.sum(2)
+    impure = sum(n - (side**2).sum(2) / np.maximum(n, 1e-300) for n, side in ((n_left, left), (n_right, right)))
+    impure = np.where((n_left > 0) & (n_right > 0), impure, np.inf)
+    if not np.isfinite(impure).any():
+        return None
+    f, b = (int(i) for i in np.unravel_index(impure.argmin(), impure.shape))
+    lc, rc = int(left[f, b, 1] > left[f, b, 0]), int(right[f, b, 1] > right[f, b, 0])
+    sums = every[f].cumsum(0)
+    total = sums[-1].sum()
+    error = (sums[b][1 - lc] + (sums[-1] - sums[b])[1 - rc]) / total if total > 0 else 0.5
+    if error >= 0.5:
+        return None
+    return f, b, lc, rc, float(rate * np.log((1 - error) / max(error, 1e-10)))
+
+
+def _rounds(rounds: int, rate: float, bags: int, bins: int, refresh: int, draw: tuple | None) -> Steps:
+    """Steps to the stumps of each bag. ``draw`` = (larger class, rows of the
+    smaller class, rows of the larger, seed) draws as many rows of both for each round."""
+    stumps, recent = [[] for _ in range(bags)], [[] for _ in range(bags)]
+    for t in range(rounds):
+        since = [tuple(s) for s in recent]
+
+        def weights(rows: StumpRows, t=t, since=since) -> tuple[np.ndarray, ...]:
+            if draw is None:
+                return class_weights_by_bin(rows, since, bins, None)
+            major, small, large, seed = draw
+            return class_weights_by_bin(
+                rows, since, bins, (rows.label != major) | equal_draw(rows.position, small, large, t, seed))
+
+        every, *drawn = yield Total(weights)
+        found = [best_stump(d, e, rate) for d, e in zip(drawn[0] if drawn else every, every)]
+        for b, stump in enumerate(found):
+            if stump:
+                stumps[b].append(stump)
+                recent[b].append(stump)
+        if draw is None and not any(found):
+            break  # the weights no longer change
+        if (t + 1) % refresh == 0 and t + 1 < rounds:
+            done, recent = recent, [[] for _ in range(bags)]
+            yield Change(lambda rows, done=done: reweighted(rows, done))
+    return stumps
+
+
 class StumpBoost(StoredParameters):
     """``bags`` independent boosted stump ensembles over the same rows."""
 
@@ -78,6 +161,8 @@ class StumpBoost(StoredParameters):
 
     def __init__(self, rounds: int = 300, rate: float = 0.05, bags: int = 1, undersample_each_round: bool = False,
                  refresh: int = 25, seed: int = 42, cols: Sequence[str] = PROCESSED_FEATURES):
+        if bags > MOST_BAGS:
+            raise ValueError(f"at most {MOST_BAGS} bags, not {bags}")
         self.rounds = rounds
         self.rate = rate
         self.bags = bags
@@ -88,139 +173,41 @@ class StumpBoost(StoredParameters):
         self.edges = None
         self.stumps: list[list[tuple]] = [[] for _ in range(bags)]
 
-    # Row weights from stumps: miss = prediction differs from the label.
-    @staticmethod
-    def _stump_miss(bins: np.ndarray, y: np.ndarray, stump) -> np.ndarray:
-        f, b, left_cls, right_cls, _ = stump
-        pred = np.where(bins[:, f] <= b, left_cls, right_cls)
-        return (pred != y).astype(np.float64)
-
     def fit(self, train: DataFrame, membership: DataFrame | None = None) -> "StumpBoost":
         """``membership``: optional (row_id, _bag) rows naming each bag's rows;
         without it every bag holds every row."""
         rows = train.where(complete(self.cols))
         self.edges = bin_edges(rows, self.cols)
-        data = binned(rows, self.edges, self.cols).select(ROW_ID, F.col(LABEL).alias("_y"), "_bins")
-        if membership is not None:
-            member = membership.groupBy(ROW_ID).agg(F.collect_set("_bag").alias("_in"))
-            data = data.join(member, ROW_ID, "inner")
-        else:
-            data = data.withColumn("_in", F.sequence(F.lit(0), F.lit(self.bags - 1)))
         counts = rows.agg(F.count_if(F.col(LABEL) == 0).alias("n0"), F.count_if(F.col(LABEL) == 1).alias("n1")).first()
-        major = 0 if counts["n1"] <= counts["n0"] else 1
         small, large = sorted((int(counts["n0"]), int(counts["n1"])))
+        if not large:
+            return self
+        data = rows.select(ROW_ID, LABEL, *self.cols)
+        if membership is not None:
+            held = membership.groupBy(ROW_ID).agg(F.bit_or(F.expr("shiftleft(1L, _bag)")).alias("_in"))
+            data = data.join(held, ROW_ID)
+        else:
+            data = data.withColumn("_in", F.lit((1 << self.bags) - 1))
+        draw = None
         if self.rus:
-            data = hash_rank(data, "_y", ROW_ID, self.seed)
+            data = hash_rank(data, LABEL, ROW_ID, self.seed)
+            draw = (0 if counts["n1"] <= counts["n0"] else 1, small, large, self.seed)
         else:
-            data = data.withColumn("_rank", F.lit(1).cast("long"))
-        state = cut_lineage(spread(data.withColumn("_acc", F.array_repeat(F.lit(0.0), self.bags))))
-        n_bins = max(len(e) for e in self.edges) + 1
-        d, bags = len(self.cols), self.bags
-        since = [0] * bags
-        shape = (2, bags, d, n_bins, 2)
-        schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("v", T.DoubleType())])
-        for t in range(self.rounds):
-            recent = [s[len(s) - since[b]:] if since[b] else [] for b, s in enumerate(self.stumps)]
-            rus, seed, round_no = self.rus, self.seed, t
-
-            def hist(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-                h = np.zeros(shape)
-                for bt in batches:
-                    if bt.empty:
-                        continue
-                    bins = np.array(bt["_bins"].tolist(), dtype=np.int64)
-                    y = bt["_y"].to_numpy(np.int64)
-                    logw = np.array(bt["_acc"].tolist(), dtype=float)
-                    member = np.zeros((len(y), bags), dtype=bool)
-                    member[np.repeat(np.arange(len(y)), bt["_in"].str.len()), np.concatenate(bt["_in"].tolist())] = True
-                    sample = np.ones(len(y), dtype=bool)
-                    if rus:
-                        drawn = equal_draw(bt["_rank"].to_numpy(np.int64) - 1, small, large, round_no, seed)
-                        sample = (y != major) | drawn
-                    cell = (np.arange(d) * n_bins + bins) * 2 + y[:, None]
-                    for b in range(bags):
-                        for s in recent[b]:
-                            logw[:, b] += s[4] * StumpBoost._stump_miss(bins, y, s)
-                        w = np.exp(logw[:, b]) * member[:, b]
-                        for which, weight in enumerate((w * sample, w)):
-                            h[which, b] += np.bincount(
-                                cell.ravel(), weights=np.repeat(weight, d), minlength=d * n_bins * 2
-                            ).reshape(d, n_bins, 2)
-                flat = h.ravel()
-                used = np.flatnonzero(flat)
-                yield pd.DataFrame({"i": used.astype(np.int32), "v": flat[used]})
-
-            sums = state.mapInPandas(hist, schema).groupBy("i").agg(F.sum("v").alias("v")).toPandas()
-            total = np.zeros(math.prod(shape))
-            total[sums["i"].to_numpy()] = sums["v"].to_numpy()
-            total = total.reshape(shape)
-            for b in range(bags):
-                stump = self._choose(total[0, b], total[1, b])
-                if stump is None:
-                    continue
-                self.stumps[b].append(stump)
-                since[b] += 1
-            if (t + 1) % self.refresh == 0 and t + 1 < self.rounds:
-                state = self._materialise(state, since)
-                since = [0] * bags
+            data = data.withColumn("_rank", F.lit(1))
+        edges, bags = self.edges, self.bags
+
+        def pack(values: np.ndarray, keys: np.ndarray) -> StumpRows:
+            bins = bins_of(values, edges)
+            label, held, rank = values[:, len(edges):].astype(np.int64).T
+            member = (held[:, None] >> np.arange(bags) & 1).astype(bool)
+            return StumpRows(bins, label, member, rank - 1, np.zeros((len(keys), bags)))
+
+        blocks = blocks_of(data, [*self.cols, LABEL, "_in", "_rank"], ROW_ID, pack, small + large)
+        plan = (self.rounds, self.rate, bags, max(map(len, edges)) + 1)
+        refresh = self.refresh
+        self.stumps = fit_alone(blocks, small + large, lambda alone: _rounds(*plan, 1 if alone else refresh, draw))
         return self
 
-    def _choose(self, fit_h: np.ndarray, all_h: np.ndarray):
-        """Best stump by weighted Gini on the fit histogram; its vote from the
-        weighted error on all rows."""
-        best = None
-        for f in range(fit_h.shape[0]):
-            cum = np.cumsum(fit_h[f], axis=0)
-            tot = cum[-1]
-            left, right = cum[:-1], tot[None, :] - cum[:-1]
-            nl, nr = left.sum(1), right.sum(1)
-            ok = (nl > 0) & (nr > 0)
-            if not ok.any():
-                continue
-            gl = 1 - ((left / np.maximum(nl[:, None], 1e-300)) ** 2).sum(1)
-            gr = 1 - ((right / np.maximum(nr[:, None], 1e-300)) ** 2).sum(1)
-            imp = np.where(ok, (nl * gl + nr * gr), np.inf)
-            b = int(np.argmin(imp))
-            if best is None or imp[b] < best[0] - 1e-12:
-                lc = int(left[b, 1] > left[b, 0])
-                rc = int(right[b, 1] > right[b, 0])
-                best = (imp[b], f, b, lc, rc)
-        if best is None:
-            return None
-        _, f, b, lc, rc = best
-        cum = np.cumsum(all_h[f], axis=0)
-        left, right = cum[b], cum[-1] - cum[b]
-        wrong = left[1 - lc] + right[1 - rc]
-        total = cum[-1].sum()
-        err = wrong / total if total > 0 else 0.5
-        if err >= 0.5:
-            return None
-        err = max(err, 1e-10)
-        alpha = self.rate * np.log((1 - err) / err)
-        return (f, b, lc, rc, float(alpha))
-
-    def _materialise(self, state: DataFrame, since: list[int]) -> DataFrame:
-        recent = [s[len(s) - since[b]:] if since[b] else [] for b, s in enumerate(self.stumps)]
-        bags = self.bags
-        schema = state.schema
-
-        def upd(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for bt in batches:
-                if bt.empty:
-                    yield bt
-                    continue
-                bins = np.array(bt["_bins"].tolist(), dtype=np.int64)
-                y = bt["_y"].to_numpy(np.int64)
-                acc = np.array(bt["_acc"].tolist(), dtype=float)
-                for b in range(bags):
-                    for s in recent[b]:
-                        acc[:, b] += s[4] * StumpBoost._stump_miss(bins, y, s)
-                bt = bt.copy()
-                bt["_acc"] = list(acc)
-                yield bt
-
-        return cut_lineage(state.mapInPandas(upd, schema))
-
     def decision(self, bins: np.ndarray) -> np.ndarray:
         """Mean over bags of each bag's probability of Class 1."""
         probs = []
@@ -238,12 +225,12 @@ class StumpBoost(StoredParameters):
         return np.mean(probs, axis=0)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        data = binned(rows.where(complete(self.cols)), self.edges, self.cols).select(ROW_ID, LABEL, "_bins")
+        data = rows.where(complete(self.cols)).select(ROW_ID, LABEL, *self.cols)
         model = self
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for bt in batches:
-                bins = np.array(bt["_bins"].tolist(), dtype=np.int64).reshape(len(bt), -1)
+                bins = bins_of(bt[model.cols].to_numpy(float), model.edges)
                 yield pd.DataFrame({ROW_ID: bt[ROW_ID], "y_true": bt[LABEL], "score": model.decision(bins)})
 
         schema = T.StructType(

@@ -21,7 +21,6 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
@@ -188,12 +187,6 @@ def random_forest(trees: int = 300, max_depth: int = 12, subset: str = "sqrt", w
     return MLlibLearner(name, est, weighting)
 
 
-def mlp_classifier(max_iter: int = 50, block: int = 512) -> MLlibLearner:
-    est = _common(MultilayerPerceptronClassifier(layers=[len(FEATURES), 64, 32, 2], blockSize=block,
-                                                 maxIter=max_iter, seed=SEED, solver="l-bfgs"))
-    return MLlibLearner("mlp_classifier", est, "none")
-
-
 # Baselines.
 class MajorityClass(StoredParameters):
     """Always predicts the most frequent training class."""

@@ -8,6 +8,7 @@ Each ``fit_*`` function takes train rows and returns a fitted learner with
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from rarewatch.operators import boosted_trees as bt
 from rarewatch.operators.anomaly import IsolationForest, OneClassBoundary
 from rarewatch.operators.boosting import StumpBoost, balanced_bags
 from rarewatch.operators.forest import LevelForest, balanced_bootstrap_table, fit_table
+from rarewatch.operators.network import NeuralNetwork
 from rarewatch.operators.online import RULES, OnlineLinear
 from rarewatch.plans.prepare_jobs import processed
 
@@ -148,7 +150,7 @@ def bagged_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mlp_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return _scored(spark, folder, lambda t: ln.mlp_classifier().fit(t))
+    return _scored(spark, folder, lambda t: NeuralNetwork().fit(t))
 
 
 def isolation_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,14 +177,20 @@ def balanced_forest(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(spark, folder, fit_balanced_forest)
 
 
+def _boosters(spark: SparkSession, folder: str, column: str, boosters: dict[str, bt.BoostedTrees]) -> DataFrame:
+    """The scores of several boosters that grow together."""
+    train, valid = train_valid(spark, folder)
+    bt.fit_boosters([(b, train) for b in boosters.values()])
+    scored = [b.score(valid).select(F.lit(name).alias(column), "row_id", "y_true", "score") for name, b in boosters.items()]
+    return reduce(DataFrame.unionByName, scored)
+
+
 def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
-    fits = {v: lambda t, v=v: bt.gradient_boosting(v).fit(t) for v in ("exact", "histogram")}
-    return _variants(spark, folder, "variant", fits)
+    return _boosters(spark, folder, "variant", {v: bt.gradient_boosting(v) for v in ("exact", "histogram")})
 
 
 def weighted_boosting(spark: SparkSession, folder: str) -> DataFrame:
-    fits = {p: lambda t, p=p: bt.weighted_boosting(p).fit(t) for p in bt.PRESETS}
-    return _variants(spark, folder, "preset", fits)
+    return _boosters(spark, folder, "preset", {p: bt.weighted_boosting(p) for p in bt.PRESETS})
 
 
 def online_linear(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from rarewatch.operators import learners as ln
 from rarewatch.operators.anomaly import IsolationForest, OneClassBoundary
 from rarewatch.operators.boosting import StumpBoost, equal_draw
 from rarewatch.operators.neighbor_learners import NeighborVote
+from rarewatch.operators.network import NeuralNetwork
 from rarewatch.operators.online import OnlineLinear
 from rarewatch.plans.model_jobs import train_valid
 
@@ -73,7 +74,9 @@ def test_gram_matrix_partials_equal_direct_sums(spark, sf001):
     lambda: IsolationForest(trees=10),
     lambda: OneClassBoundary(nu=0.1, gamma=0.01, steps=5),
     lambda: NeighborVote(3),
-], ids=["majority", "stratified", "naive_bayes", "lda", "qda", "online", "stumps", "isolation", "one_class", "neighbours"])
+    lambda: NeuralNetwork((8,), epochs=3),
+], ids=["majority", "stratified", "naive_bayes", "lda", "qda", "online", "stumps", "isolation", "one_class", "neighbours",
+        "network"])
 def test_small_models_survive_save_and_load(spark, sf001, build):
     train, valid = train_valid(spark, sf001)
     learner = build().fit(train)
