@@ -8,18 +8,21 @@ import json
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rarewatch.columns import PROCESSED_FEATURES
 from rarewatch.functions import present
 from rarewatch.operators import evaluation as ev
+from rarewatch.operators import registry
 from rarewatch.operators import runs as rn
 from rarewatch.operators.curves import ranking_metrics
+from rarewatch.operators.features import StandardScaling, raw_to_processed
 from rarewatch.operators.search import trial_table as draw_trials
+from rarewatch.plans.prepare_jobs import read_scaler, write_preprocessed
 from rarewatch.session import cut_lineage, output_dir
 from rarewatch.sources import tables
 from rarewatch.sources.reports import write_report
 
 FALSE_NEGATIVE_COST = 5000
 FALSE_POSITIVE_COST = 100
+EXAMPLES = 5
 
 
 def scan_runs(spark: SparkSession, folder: str, experiment: str = "model_benchmark") -> DataFrame:
@@ -106,97 +109,110 @@ def _finalize(spark: SparkSession, folder: str, family: str):
     return trial, t, rows, metrics
 
 
-def finalize_champion(spark: SparkSession, folder: str, family: str = "boost_depth5_weighted") -> DataFrame:
-    """The named family's best trial, its deployment threshold and one
-    evaluation of the champion run on the test rows. Writes the champion
-    config and test metrics as JSON, the test predictions and the per-class
-    report."""
+CONFIG_SCHEMA = (
+    "champion_model_name string, champion_model_path string, selected_trial_number int, "
+    "validation_objective_pr_auc double, deployment_threshold double, threshold_source string, "
+    "false_negative_cost long, false_positive_cost long, selection_reason string"
+)
+METRICS_SCHEMA = (
+    "true_negatives long, false_positives long, false_negatives long, true_positives long, accuracy double, "
+    "precision double, recall double, f1_score double, roc_auc double, pr_auc double, business_cost long"
+)
+
+
+def _finalized(spark: SparkSession, folder: str, family: str) -> tuple[DataFrame, str]:
+    """The evaluated champion, and the folder that holds its files."""
     trial, t, rows, metrics = _finalize(spark, folder, family)
     base = output_dir(spark, "champion")
     metrics = metrics.persist()
     config = metrics.select(
         "champion_model_name",
+        F.concat(F.lit("runs/"), F.lit(trial["run_id"]), F.lit("/model")).alias("champion_model_path"),
         "selected_trial_number",
         "validation_objective_pr_auc",
         "deployment_threshold",
         "threshold_source",
-        F.lit(trial["run_id"]).alias("selected_run_id"),
         F.lit(FALSE_NEGATIVE_COST).cast("long").alias("false_negative_cost"),
         F.lit(FALSE_POSITIVE_COST).cast("long").alias("false_positive_cost"),
         F.lit("best validation average precision among the family's tuning trials").alias("selection_reason"),
     )
-    config.coalesce(1).write.mode("overwrite").json(f"{base}/champion_config")
-    metrics.drop("champion_model_name").coalesce(1).write.mode("overwrite").json(f"{base}/test_metrics")
+    config.coalesce(1).write.json(f"{base}/champion_config")
+    tested = [f.split()[0] for f in METRICS_SCHEMA.split(", ")]
+    metrics.select(*tested).coalesce(1).write.json(f"{base}/test_metrics")
     rows.select(
         "row_id", "y_true", F.col("score").alias("fraud_probability"),
         (F.col("score") >= F.lit(t)).cast("int").alias("prediction"),
-    ).write.mode("overwrite").parquet(f"{base}/test_predictions")
+    ).write.parquet(f"{base}/test_predictions")
     write_report(ev.classification_report(rows, t, ["run_id"]), f"{base}/classification_report")
-    return metrics
+    rows.unpersist()
+    return metrics, base
+
+
+def finalize_champion(spark: SparkSession, folder: str, family: str = "boost_depth5_weighted") -> DataFrame:
+    """The named family's best trial, its deployment threshold and one
+    evaluation of the champion run on the test rows. Writes the champion
+    config and test metrics as JSON, the test predictions and the per-class
+    report."""
+    return _finalized(spark, folder, family)[0]
+
+
+def champion_files(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """(config, test metrics) of the champion as read from its JSON files in
+    ``base``, however they are laid out. A missing file is an error."""
+    return tuple(
+        spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(f"{base}/{name}")
+        for name, schema in (("champion_config", CONFIG_SCHEMA), ("test_metrics", METRICS_SCHEMA))
+    )
+
+
+def champion_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The champion's config with its test average precision and business cost, from its files alone."""
+    config, tested = champion_files(spark, base)
+    return config.crossJoin(tested.select("pr_auc", "business_cost"))  # one row each
+
+
+def json_config_io(spark: SparkSession, folder: str, family: str = "boost_depth5_weighted") -> DataFrame:
+    """Writes the finalised champion's config and test metrics as JSON files and returns what they say."""
+    return champion_summary(spark, _finalized(spark, folder, family)[1])
 
 
 def register_champion(
-    spark: SparkSession, folder: str, registered_name: str = "fraud-boost", family: str = "boost_depth5_weighted"
+    spark: SparkSession, folder: str, registered_name: str = "fraud-boost", family: str = "boost_depth5_weighted",
+    files: str | None = None,
 ) -> DataFrame:
     """Appends the finalised champion as the next version of a registered
     model, with signature, five example inputs and its test metrics, and
-    returns the latest version of every registered name."""
+    returns the latest version of every registered name.
+
+    The champion comes from the JSON files in ``files`` without a new
+    evaluation; without ``files`` it is finalised first. Trees and scaling are
+    those that the registry holds for the champion's run. Without any, the new
+    version has no trees, and the scaling of the train split.
+    """
+    config, tested = champion_files(spark, files or _finalized(spark, folder, family)[1])
+    chosen, metrics = config.first(), tested.first()
     versions = tables.model_versions(spark, folder)
-    trial, t, rows, metrics = _finalize(spark, folder, family)
-    m = metrics.first()
-    champ_run = tables.champion_run_id(tables.model_runs(spark, folder)).first()["run_id"]
-    top = versions.agg(
-        F.max("version_id").alias("vid"),
-        F.max(F.when(F.col("registered_name") == registered_name, F.col("version"))).alias("ver"),
-    ).first()
-    prod = versions.where(F.col("stage") == "Production").orderBy(F.desc("version")).limit(1)
-    signature = json.dumps(
-        {
-            "inputs": [{"name": c, "type": "double"} for c in PROCESSED_FEATURES],
-            "outputs": [{"name": "fraud_probability", "type": "double"}],
-        }
-    )
-    examples = _example_inputs(spark, folder, rows)
-    new = prod.select(
-        F.lit(int(top["vid"] or 0) + 1).cast("long").alias("version_id"),
-        F.lit(registered_name).alias("registered_name"),
-        F.lit(int(top["ver"] or 0) + 1).cast("int").alias("version"),
-        F.lit(champ_run).alias("source_run_id"),
-        F.col("model_id"),
-        F.lit(t).alias("threshold"),
-        F.lit(trial["threshold_source"]).alias("threshold_source"),
-        F.lit("None").alias("stage"),
-        F.current_timestamp().alias("registered_at"),
-        F.lit(signature).alias("signature"),
-        F.lit(examples).alias("input_example"),
-        "scaler_mean",
-        "scaler_scale",
+    run_id = tables.champion_run_id(tables.model_runs(spark, folder)).first()["run_id"]
+    same_run = versions.where(F.col("source_run_id") == run_id)
+    stored = same_run.orderBy(F.col("model_id").isNull(), F.desc("version_id")).first()
+    if stored:
+        model_id, scaling = stored["model_id"], StandardScaling(stored["scaler_mean"], stored["scaler_scale"])
+    else:
+        model_id, scaling = None, read_scaler(spark, write_preprocessed(spark, folder))
+    ids = champion_test_rows(spark, folder).select("row_id").orderBy("row_id").limit(EXAMPLES)
+    examples = raw_to_processed(tables.card_txn(spark, folder).join(ids, "row_id"), scaling).orderBy("row_id")
+    new = registry.next_version(
+        versions, registered_name, source_run_id=run_id, model_id=model_id, threshold=chosen["deployment_threshold"],
+        threshold_source=chosen["threshold_source"], stage="None", scaling=scaling, examples=examples,
     )
-    appended = versions.unionByName(new)
     base = output_dir(spark, "model_registry")
-    appended.write.mode("overwrite").parquet(f"{base}/model_versions")
-    test_metrics = {k: m[k] for k in m.asDict() if k not in ("champion_model_name",)}
-    spark.createDataFrame(
-        [(int(top["vid"] or 0) + 1, json.dumps(test_metrics, default=str))], "version_id long, test_metrics string"
-    ).write.mode("overwrite").parquet(f"{base}/version_metrics")
-    latest = rn.latest_versions(spark.read.parquet(f"{base}/model_versions"))
-    return latest.select(
+    versions.unionByName(new).write.parquet(f"{base}/model_versions")
+    new.select("version_id", F.lit(json.dumps(metrics.asDict())).alias("test_metrics")).write.parquet(f"{base}/version_metrics")
+    return rn.latest_versions(spark.read.parquet(f"{base}/model_versions")).select(
         "registered_name", "version", "version_id", "source_run_id", "threshold", "threshold_source", "stage"
     )
 
 
-def _example_inputs(spark: SparkSession, folder: str, rows: DataFrame, n: int = 5) -> str:
-    """Five processed test vectors, first in row id order, as JSON text."""
-    from rarewatch.plans.serving_jobs import production_scaling
-    from rarewatch.operators.features import raw_to_processed
-
-    ids = rows.select("row_id").orderBy("row_id").limit(n)
-    txn = tables.card_txn(spark, folder).join(ids, "row_id")
-    prepared = raw_to_processed(txn, production_scaling(spark, folder)).orderBy("row_id")
-    vecs = [[r[c] for c in PROCESSED_FEATURES] for r in prepared.select(*PROCESSED_FEATURES).collect()]
-    return json.dumps(vecs)
-
-
 def trial_table(spark: SparkSession, folder: str, family: str = "boosting", n_trials: int = 50) -> DataFrame:
     """Seeded hyperparameter draws of a catalog family's search space."""
     catalog = tables.model_catalog(spark, folder)
