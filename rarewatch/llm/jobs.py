@@ -57,11 +57,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without byte strings of 400 that also start elsewhere."""
+    """What is left of each document without byte strings of 400 that also start
+    elsewhere, and how much of it lies in such strings of 200."""
     cut = repeated_bytes.remove_repeated_bytes(table(spark, folder, "documents"))
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "n_repeated",
     )
 
 

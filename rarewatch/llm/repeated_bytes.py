@@ -95,6 +95,7 @@ def suffix_repeats(texts: list[bytes], length: int) -> list[np.ndarray]:
 def remove_repeated_bytes(
     docs: DataFrame,
     length: int = 400,
+    shorter: int = 200,
     id_col: str = "doc_id",
     text_col: str = "text",
     shard_runs: int = SHARD_RUNS,
@@ -102,20 +103,23 @@ def remove_repeated_bytes(
     """Take out each byte covered by a ``length``-byte string that also starts elsewhere.
 
     Returns a row per input row: the id, ``n_bytes``, ``removed`` (start and
-    end of each maximal removed run, in bytes) and ``kept`` (the remaining
-    bytes). Strings are judged on the input, may overlap, and do not cross
+    end of each maximal removed run, in bytes), ``kept`` (the remaining bytes)
+    and ``n_repeated``. The latter counts the bytes covered by a string of only
+    ``shorter`` bytes that also starts elsewhere: passages too short to be
+    removed, but worth a look if they make up much of a document. Strings are judged on the input, may overlap, and do not cross
     documents. Null texts count as empty; texts shorter than ``length`` stay
-    whole; rows that repeat a text lose it in every copy. ``length`` is at
-    least 64.
+    whole; rows that repeat a text lose it in every copy. Both lengths
+    are at least 64.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    spans = repeated_windows(texts, byte_units, suffix_repeats, length, GRAM_BYTES, shard_runs)
+    spans, more = (repeated_windows(texts, byte_units, suffix_repeats, n, GRAM_BYTES, shard_runs) for n in (length, shorter))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, runs, kept = [], [], []
-            for data, own in zip(batch["data"], batch["spans"]):
+            sizes, runs, kept, repeated = [], [], [], []
+            for data, own, others in zip(batch["data"], batch["spans"], batch["more"]):
                 data = data.as_py()
+                repeated.append(int(covered(others.values, len(data), shorter).sum()))
                 gone = covered(own.values, len(data), length)
                 edges = np.flatnonzero(np.diff(np.r_[False, gone, False]))
                 sizes.append(len(data))
@@ -123,11 +127,13 @@ def remove_repeated_bytes(
                 kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(runs, kind), pa.array(kept, pa.binary())],
-                names=["id", "n_bytes", "removed", "kept"],
+                [batch["id"], pa.array(sizes, pa.int64()), pa.array(runs, kind), pa.array(kept, pa.binary()),
+                 pa.array(repeated, pa.int64())],
+                names=["id", "n_bytes", "removed", "kept", "n_repeated"],
             )
 
-    out = texts.join(spans, ["id", "version"], "left").select("id", "data", "spans").mapInArrow(
-        cut, "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
+    found = texts.join(spans, ["id", "version"], "left").join(more.withColumnRenamed("spans", "more"), ["id", "version"], "left")
+    out = found.select("id", "data", "spans", "more").mapInArrow(
+        cut, "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary, n_repeated long"
     )
-    return out.select(real_id(id_col), "n_bytes", "removed", "kept")
+    return out.select(real_id(id_col), "n_bytes", "removed", "kept", "n_repeated")
