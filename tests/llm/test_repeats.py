@@ -57,9 +57,9 @@ def test_bytes_equal_brute_force(spark, shard_runs):
     raw = [(t or "").encode() for t in texts]
     want = sorted(
         (i, len(b), bytes(x for x, g in zip(b, gone) if not g), sum(more))
-        for i, (b, gone, more) in enumerate(zip(raw, *(brute([list(b) for b in raw], n) for n in (90, 66))))
+        for i, (b, gone, more) in enumerate(zip(raw, *(brute([list(b) for b in raw], n) for n in (160, 66))))
     )
-    got = remove_repeated_bytes(docs, 90, 66, shard_runs=shard_runs).collect()
+    got = remove_repeated_bytes(docs, 160, 66, shard_runs=shard_runs).collect()
     assert sorted((r.doc_id or 0, r.n_bytes, bytes(r.kept), r.n_repeated) for r in got) == want
     assert any(n > size - len(kept) for _, size, kept, n in want)
     assert all(sum(x.end - x.start for x in r.removed) == r.n_bytes - len(r.kept) for r in got)
