@@ -93,10 +93,11 @@ def fit_rusboost(train: DataFrame, rounds: int = 300, rate: float = 0.05) -> Stu
     return StumpBoost(rounds, rate, undersample_each_round=True).fit(train)
 
 
-def fit_random_splits(train: DataFrame, trees: int, depth: int, weighting: str = "balanced") -> LevelForest:
+def fit_random_splits(train: DataFrame, trees: int, depth: int, weighting: str = "balanced", features: int = 5,
+                      least_rows: int = 1) -> LevelForest:
     """Randomised-split trees: sqrt(32) features tried per split, every row in
     every tree."""
-    return LevelForest(trees, depth, max_features=5, splitter="random").fit(fit_table(train, weighting=weighting))
+    return LevelForest(trees, depth, max_features=features, splitter="random", least_rows=least_rows).fit(fit_table(train, weighting=weighting))
 
 
 def fit_balanced_forest(train: DataFrame, trees: int = 300) -> LevelForest:
