@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rarewatch.functions import flag, present, risk_level as risk_level_expr
 from rarewatch.operators import evaluation as ev
+from rarewatch.operators.confidence import precision_intervals
 from rarewatch.session import cut_lineage, output_dir
 from rarewatch.sources import tables
 from rarewatch.sources.reports import write_report
@@ -166,6 +167,13 @@ def leaderboard(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     )
 
 
+def leaderboard_confidence(spark: SparkSession, folder: str, resamples: int = 2000) -> DataFrame:
+    """How sure the ranking of the benchmark runs is: bootstrap intervals of each
+    run's average precision and of its gap to the leader."""
+    runs = tables.model_runs(spark, folder).where(F.col("experiment") == "model_benchmark").select("run_id")
+    return precision_intervals(_rows(spark, folder, "valid").join(runs, "run_id", "left_semi"), resamples)
+
+
 def _champion_predictions(spark: SparkSession, folder: str) -> DataFrame:
     preds = tables.run_predictions(spark, folder)
     champ = tables.champion_run_id(tables.model_runs(spark, folder))
