@@ -4,18 +4,20 @@ Randomness comes from the md5 of ``'<seed>:<row_id>'`` (``seeded_hash``), so a
 split or sample is a pure function of the data and the seed, independent of
 partitioning and reproducible in any engine.
 
-Rank within class is the core step. A window partitioned by class would put
-the majority class (99.8% of rows) into one task, so ranks are computed in
-two levels: rows are counted per (class, hash prefix) bucket - at most 16^5
-buckets per class whatever the data size - the counts give each bucket its
-offset, and a window partitioned by (class, bucket) numbers rows inside it.
+A split or sample takes the rows that come first in this order within their
+class. Counts per (class, hash prefix) bucket - at most 16^5 buckets per class
+whatever the data size - tell in which bucket a quota ends, and only that
+bucket's ids are ranked to find the last hash that still belongs to it. Rows are
+then labelled by comparing hashes and never shuffled. ``hash_rank`` gives every
+row its rank where that is needed, with the same buckets.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarewatch.columns import LABEL, ROW_ID
@@ -47,6 +49,33 @@ def hash_rank(
     )
 
 
+def last_hashes(
+    df: DataFrame, ranks: dict[int, list[int]], group: str = LABEL, key: str = ROW_ID, seed: int = 42
+) -> dict[int, list[str]]:
+    """For each group and rank, the hash of the row with that rank: as many rows
+    of the group have a hash up to it. Below the first rank it is below every
+    hash. A rank has to be in the group, and keys have to be unique."""
+    h = df.select(F.col(group).alias("_group"), seeded_hash(key, seed).alias("_h")).withColumn(
+        "_bucket", F.substring("_h", 1, PREFIX_DIGITS))
+    counts = h.groupBy("_group", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    upto = counts.withColumn("_end", F.sum("_c").over(Window.partitionBy("_group").orderBy("_bucket")))
+    asked = F.create_map(*[x for g, own in ranks.items() for x in (F.lit(g), F.array(*map(F.lit, own)))])
+    ends = upto.select("_group", "_bucket", F.explode(asked[F.col("_group")]).alias("_rank"), (F.col("_end") - F.col("_c")).alias("_off"), "_end")
+    ends = ends.where((F.col("_rank") > F.col("_off")) & (F.col("_rank") <= F.col("_end"))).collect()
+    found = {(g, 0): "" for g in ranks}
+    if ends:
+        inside = reduce(Column.__or__, [(F.col("_group") == e["_group"]) & (F.col("_bucket") == e["_bucket"]) for e in ends])
+        place = F.row_number().over(Window.partitionBy("_group", "_bucket").orderBy("_h"))
+        wanted = reduce(Column.__or__, [
+            (F.col("_group") == e["_group"]) & (F.col("_bucket") == e["_bucket"]) & (F.col("_place") == e["_rank"] - e["_off"])
+            for e in ends])
+        hashes = {}
+        for r in h.where(inside).withColumn("_place", place).where(wanted).collect():
+            hashes[r["_group"], r["_bucket"], r["_place"]] = r["_h"]
+        found |= {(e["_group"], e["_rank"]): hashes[e["_group"], e["_bucket"], e["_rank"] - e["_off"]] for e in ends}
+    return {g: [found[g, rank] for rank in own] for g, own in ranks.items()}
+
+
 def _round_half_up(x: float) -> int:
     return int(math.floor(x + 0.5))
 
@@ -77,15 +106,12 @@ def stratified_split(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("p")
     ).first()
     quotas = split_quotas(int(counts["n"]), int(counts["p"]), test_size, valid_size)
-    ranked = hash_rank(df, label, ROW_ID, seed)
-    test_q = F.when(F.col(label) == 1, quotas["test"][1]).otherwise(quotas["test"][0])
-    valid_q = F.when(F.col(label) == 1, quotas["valid"][1]).otherwise(quotas["valid"][0])
-    split = (
-        F.when(F.col("_rank") <= test_q, F.lit("test"))
-        .when(F.col("_rank") <= test_q + valid_q, F.lit("valid"))
-        .otherwise(F.lit("train"))
+    ends = last_hashes(df, {c: [quotas["test"][c], quotas["test"][c] + quotas["valid"][c]] for c in (0, 1)}, label, ROW_ID, seed)
+    test, valid = (F.when(F.col(label) == 1, ends[1][i]).otherwise(ends[0][i]) for i in (0, 1))
+    h = seeded_hash(ROW_ID, seed)
+    return df.where(F.col(label).isNotNull()).withColumn(
+        "split", F.when(h <= test, F.lit("test")).when(h <= valid, F.lit("valid")).otherwise(F.lit("train"))
     )
-    return ranked.withColumn("split", split).drop("_rank")
 
 
 def random_undersample(train: DataFrame, seed: int = 42, label: str = LABEL) -> DataFrame:
@@ -96,9 +122,8 @@ def random_undersample(train: DataFrame, seed: int = 42, label: str = LABEL) ->
     ).first()
     n0, n1 = int(c["n0"]), int(c["n1"])
     minority, m = (1, n1) if n1 <= n0 else (0, n0)
-    ranked = hash_rank(train, label, ROW_ID, seed)
-    keep = (F.col(label) == minority) | (F.col("_rank") <= m)
-    return ranked.where(keep).drop("_rank")
+    ((last,),) = last_hashes(train, {1 - minority: [m]}, label, ROW_ID, seed).values()
+    return train.where((F.col(label) == minority) | (F.col(label) == 1 - minority) & (seeded_hash(ROW_ID, seed) <= last))
 
 
 def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:

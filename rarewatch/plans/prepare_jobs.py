@@ -16,7 +16,14 @@ from rarewatch.sources import tables
 
 PROCESSED_ORDER = [ROW_ID, "split", *PROCESSED_FEATURES, LABEL]
 
-_written: dict[tuple[str, str], str] = {}
+_written: dict[tuple, str] = {}
+
+
+def table_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Changes whenever a file of the table does: (files, hash of their names, times and sizes)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    return found[0], found[1]
 
 
 def preprocess_frame(raw: DataFrame, seed: int = 42) -> tuple[DataFrame, StandardScaling]:
@@ -30,14 +37,16 @@ def preprocess_frame(raw: DataFrame, seed: int = 42) -> tuple[DataFrame, Standar
 
 def write_preprocessed(spark: SparkSession, folder: str, seed: int = 42) -> str:
     """Run preprocessing over the folder's card_txn; write the rows partitioned
-    by split and the scaler (column, mean, scale); return the output folder."""
-    key = (spark.sparkContext.applicationId, f"{folder}|{seed}")
+    by split, the scaler (column, mean, scale) and the names of the features;
+    return the output folder. A session prepares a table once until it changes."""
+    key = (spark.sparkContext.applicationId, folder, seed, table_state(spark, tables.table_path(folder, "card_txn")))
     if key in _written:
         return _written[key]
     out = output_dir(spark, "preprocess")
     processed, scaling = preprocess_frame(tables.card_txn(spark, folder), seed)
     processed.write.mode("overwrite").partitionBy("split").parquet(f"{out}/splits")
     scaling.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{out}/scaler")
+    spark.createDataFrame([(c,) for c in PROCESSED_FEATURES], "feature string").coalesce(1).write.parquet(f"{out}/features")
     _written[key] = out
     return out
 
@@ -76,15 +85,14 @@ def split_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per split: rows, feature width, positives and fraud percent. Fails when
     the label is among the features or the splits disagree on features."""
     out = write_preprocessed(spark, folder)
-    if LABEL in PROCESSED_FEATURES:
+    features = {r["feature"] for r in spark.read.parquet(f"{out}/features").collect()}
+    if LABEL in features:
         raise AuditFailure(f"label {LABEL} is among the feature columns")
-    widths = {}
     for s in SPLITS:
-        cols = spark.read.parquet(f"{out}/splits/split={s}").columns
-        widths[s] = [c for c in cols if c not in (ROW_ID, "split", LABEL)]
-    if len({tuple(v) for v in widths.values()}) != 1:
-        raise AuditFailure("splits differ in feature columns")
-    n_features = len(widths["train"])
+        columns = set(spark.read.parquet(f"{out}/splits/split={s}").columns) - {ROW_ID, LABEL}
+        if columns != features:
+            raise AuditFailure(f"split {s} differs from the features in {', '.join(sorted(columns ^ features))}")
+    n_features = len(features)
     rows = read_splits(spark, out)
     agg = rows.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(LABEL) == 1).alias("positives")

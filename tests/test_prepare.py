@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same, duck
+from rarewatch.operators import sampling
 from rarewatch.operators.sampling import split_quotas
 from rarewatch.plans import prepare_jobs as jobs
 from rarewatch.plans import prepare_sql as sql
+from rarewatch.sources import tables
 
 CASES = [
     (jobs.preprocess, sql.PREPROCESS_SQL),
@@ -59,3 +61,35 @@ def test_missing_column_fails(spark, sf001):
         jobs.preprocess_frame(card_txn(spark, sf001).drop("V3"))
     with pytest.raises(SchemaMismatch):
         jobs.preprocess_frame(card_txn(spark, sf001).withColumn("Amount", F.col("Amount").cast("string")))
+
+
+def test_split_and_undersampling_shuffle_no_rows(spark, sf001):
+    """The same rows as by rank, without an exchange in the plan."""
+    txn = tables.card_txn(spark, sf001)
+    split, few = sampling.stratified_split(txn), sampling.random_undersample(txn)
+    for df in (split, few):
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+    ranks = {r["row_id"]: (r["Class"], r["_rank"]) for r in sampling.hash_rank(txn).select("row_id", "Class", "_rank").collect()}
+    frauds = sum(c for c, _ in ranks.values())
+    assert {r[0] for r in few.select("row_id").collect()} == {i for i, (c, k) in ranks.items() if c == 1 or k <= frauds}
+    quotas = sampling.split_quotas(len(ranks), frauds)
+    ends = {c: (quotas["test"][c], quotas["test"][c] + quotas["valid"][c]) for c in (0, 1)}
+    want = {i: "test" if k <= ends[c][0] else "valid" if k <= ends[c][1] else "train" for i, (c, k) in ranks.items()}
+    assert {r["row_id"]: r["split"] for r in split.select("row_id", "split").collect()} == want
+
+
+def test_audit_reads_what_was_written(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs, "_written", {})
+    monkeypatch.setattr(jobs, "PROCESSED_FEATURES", [*jobs.PROCESSED_FEATURES, "Class"])
+    with pytest.raises(jobs.AuditFailure, match="Class"):
+        jobs.split_audit(spark, sf0001)
+
+
+def test_a_changed_table_is_prepared_again(spark, sf0001, tmp_path):
+    txn = tables.card_txn(spark, sf0001)
+    path = f"{tmp_path}/card_txn.parquet"
+    txn.write.parquet(path)
+    first = jobs.preprocess(spark, str(tmp_path)).count()
+    assert jobs.write_preprocessed(spark, str(tmp_path)) == jobs.write_preprocessed(spark, str(tmp_path))
+    txn.withColumn("row_id", -F.col("row_id") - 1).write.mode("append").parquet(path)
+    assert jobs.preprocess(spark, str(tmp_path)).count() == 2 * first
