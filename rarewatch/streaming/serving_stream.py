@@ -4,7 +4,8 @@ Requests are read as a file stream with a declared schema. An exact
 re-delivery (same request id and arrival time) is dropped with streaming
 de-duplication; a retry arrives later and is answered again. The state keeps
 every delivery's id and time, without a watermark, since a request counts
-however late its file comes. Scores go to a Parquet sink
+however late its file comes. It lies in a disk-based store that writes its
+changes to the checkpoint, so it may outgrow the executors' memory. Scores go to a Parquet sink
 (exactly once through the sink log and the checkpoint); the counters and the
 probability histogram are streaming aggregates whose state lives in the
 checkpoint and whose totals are published after every micro-batch.
@@ -12,6 +13,9 @@ checkpoint and whose totals are published after every micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +35,28 @@ REQUEST_SCHEMA = T.StructType(
 HISTOGRAM_BOUNDS = [0.01, 0.05, 0.10, 0.20, 0.40, 0.60, 0.80, 0.90, 0.95, 0.99, float("inf")]
 
 
+STATE = "spark.sql.streaming.stateStore."
+ON_DISK = {
+    f"{STATE}providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE}rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE}rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk. A query that has a
+    checkpoint goes on with the kind of store that it began with."""
+    before = {name: spark.conf.get(name, None) for name in ON_DISK}
+    for name, value in ON_DISK.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def request_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Request files as a stream: ``source`` is a folder, a glob, or one file."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
@@ -74,14 +100,15 @@ def start_scoring(
 ):
     """Append one scored row per delivery to ``sink``; returns the started query."""
     out = scored_single_requests(request_stream(spark, source, max_files), scorer)
-    return (
-        out.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with disk_state(spark):
+        return (
+            out.writeStream.format("parquet")
+            .option("path", sink)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def _publish(path: str):
@@ -100,13 +127,14 @@ def start_counters(
         F.count(F.lit(1)).alias("predictions_total"),
         F.count_if(F.col("prediction") == 1).alias("fraud_flags_total"),
     )
-    return (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_publish(sink))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with disk_state(spark):
+        return (
+            totals.writeStream.outputMode("complete")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(_publish(sink))
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def start_histogram(
@@ -133,13 +161,14 @@ def start_histogram(
         )
         long.coalesce(1).write.mode("overwrite").parquet(sink)
 
-    return (
-        state.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with disk_state(spark):
+        return (
+            state.writeStream.outputMode("complete")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(write)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def run_to_end(query) -> None:

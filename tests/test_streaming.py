@@ -66,3 +66,18 @@ def test_counters_and_histogram(spark, sf001):
     assert totals["predictions_total"] == batch + single
     assert (hist["cumulative_count"].diff().dropna() >= 0).all()
     assert hist["cumulative_count"].iloc[-1] == hist["count"].iloc[0] == totals["predictions_total"]
+
+
+def test_many_deliveries_do_not_fill_the_memory(spark, sf001, tmp_path):
+    """Thirty times as many made-up requests, the same memory for what was seen."""
+    used = []
+    for n in (2_000, 60_000):
+        source, sink, checkpoint = (f"{tmp_path}/{name}{n}" for name in ("in", "out", "checkpoint"))
+        spark.range(n).selectExpr("id AS request_id", "timestamp_seconds(id) AS received_at", "'/predict' AS endpoint",
+                                  "'{}' AS body").write.parquet(source)
+        query = st.start_scoring(spark, source, sink, checkpoint, production_scorer(spark, sf001))
+        st.run_to_end(query)
+        (state,) = [p["stateOperators"][0] for p in query.recentProgress if p["numInputRows"]]
+        assert state["numRowsTotal"] == spark.read.parquet(sink).count() == n
+        used.append(state["memoryUsedBytes"])
+    assert used[1] < 2 * used[0]
