@@ -1,11 +1,12 @@
 """Exact quantiles with linear interpolation, per group, at any scale.
 
 The value at position (n - 1) * q of the sorted present values, interpolated
-between neighbours. Values are first counted per (group, distinct value), so
-repeats cost nothing; the sorted counts are walked with the distributed
-prefix sum of ``rarewatch.operators.ordered`` and each partition emits only
-the values whose rank ranges hold a target position. No group is ever
-gathered into one task and no value map is held in memory.
+between neighbours. A sketch first brackets each quantile of a large group; the
+values outside the brackets only count, so few values are shuffled. They are
+counted per (group, distinct value), so repeats cost nothing; the sorted counts
+are walked with the distributed prefix sum of ``rarewatch.operators.ordered`` and
+each partition emits only the values whose rank ranges hold a target position. No
+group is ever gathered into one task and no value map is held in memory.
 """
 
 from __future__ import annotations
@@ -17,11 +18,44 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rarewatch.operators.ordered import GROUP, PID, SortedSlices, group_key
 
 
+SKETCH_ROWS = 20_000  # smaller groups are sorted whole
+SKETCH_ACCURACY = 1_000  # a sketched value's rank is off by at most rows / SKETCH_ACCURACY
+
+
+def bracketed(
+    df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float], least_rows: int = SKETCH_ROWS
+) -> DataFrame:
+    """``df`` with a column ``_v`` whose quantiles at ``probs`` are those of ``value``.
+
+    A bracket is as wide as four times the sketch's largest error, so it holds the
+    quantile and its neighbours. Values outside all brackets become the nearest
+    bracket edge below (or the lowest edge), which leaves every rank inside as it was.
+    """
+    v, margin = F.col(value).cast("double"), 2.0 / SKETCH_ACCURACY
+    ends = [e for q in sorted(probs) for e in (max(0.0, q - margin), min(1.0, q + margin))]
+    sketched = df.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(v, ends, SKETCH_ACCURACY).alias("_ends")
+    )
+    large = sketched.where(F.col("_n") >= least_rows).drop("_n")
+    # One row a group, made a local table so that Spark knows its size when it plans the join.
+    large = df.sparkSession.createDataFrame(large.toArrow(), large.schema)
+    large = large.select(F.col("_ends"), *[F.col(c).alias(f"_of_{i}") for i, c in enumerate(group_cols)])
+    same = F.lit(True)
+    for i, c in enumerate(group_cols):
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{i}"))
+    edge = [F.col("_ends")[i] for i in range(len(ends))]
+    inside = F.lit(False)
+    below = edge[0]
+    for low, high in zip(edge[::2], edge[1::2]):
+        inside = inside | v.between(low, high)
+        below = F.when(v > high, high).otherwise(below)
+    return df.join(large, same, "left").withColumn("_v", F.when(F.col("_ends").isNull() | inside, v).otherwise(below))
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -36,7 +70,8 @@ def exact_quantiles(
     group_cols = list(group_cols)
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
     counts = (
-        df.groupBy(*group_cols, F.col(value).cast("double").alias("_v"))
+        bracketed(df, group_cols, value, probs)
+        .groupBy(*group_cols, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn(GROUP, group_key(group_cols))
     )
@@ -75,40 +110,22 @@ def exact_quantiles(
                     run[key] = offsets.get((pid, key), (0.0,))[0]
                 end_rank = run[key] + np.cumsum(c[s:e])  # exclusive end rank of each value
                 start_rank = end_rank - c[s:e]
-                for qi, lo, hi, _ in targets.get(key, []):
+                for qi, lo, hi, part in targets.get(key, []):
                     for which, r in ((0, lo), (1, hi)):
                         idx = np.searchsorted(end_rank, r, side="right")
                         if idx < len(end_rank) and start_rank[idx] <= r:
-                            out.append((key, qi, which, float(v[s + idx])))
+                            out.append((key, qi, which, float(v[s + idx]), part))
                 run[key] = end_rank[-1]
         if out:
-            yield pd.DataFrame(out, columns=[GROUP, "_qi", "_which", "_val"])
+            yield pd.DataFrame(out, columns=[GROUP, "_qi", "_which", "_val", "_f"])
 
-    schema = T.StructType(
-        [
-            T.StructField(GROUP, T.StringType()),
-            T.StructField("_qi", T.IntegerType()),
-            T.StructField("_which", T.IntegerType()),
-            T.StructField("_val", T.DoubleType()),
-        ]
-    )
-    found = sliced.frame.mapInPandas(locate, schema)
-    frac = {(k, qi): f for k, lst in targets.items() for qi, _, _, f in lst}
-    frac_df = df.sparkSession.createDataFrame(
-        [(k, qi, f) for (k, qi), f in frac.items()],
-        T.StructType(
-            [
-                T.StructField(GROUP, T.StringType()),
-                T.StructField("_qi", T.IntegerType()),
-                T.StructField("_f", T.DoubleType()),
-            ]
-        ),
-    )
+    found = sliced.frame.mapInPandas(locate, f"{GROUP} string, _qi int, _which int, _val double, _f double")
     lo_hi = found.groupBy(GROUP, "_qi").agg(
         F.max(F.when(F.col("_which") == 0, F.col("_val"))).alias("_lo"),
         F.max(F.when(F.col("_which") == 1, F.col("_val"))).alias("_hi"),
+        F.max("_f").alias("_f"),
     )
-    interp = lo_hi.join(F.broadcast(frac_df), [GROUP, "_qi"]).select(
+    interp = lo_hi.select(
         GROUP,
         "_qi",
         (F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo"))).alias("_q"),
