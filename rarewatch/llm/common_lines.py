@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from .base import keyed_texts, stored
 
 BLANKS = b" \t\n\x0b\x0c\r"
+PARTS = 64  # over which the lines of a frequent run are dealt
 
 
 def line_keys(text: bytes, least: int) -> Iterator[tuple[int, bytes]]:
@@ -52,9 +53,14 @@ def _lines(texts: DataFrame, least: int) -> DataFrame:
 
 
 def _stream(lines: DataFrame, docs: int) -> DataFrame:
-    """Lines to drop, and lines of runs that a batch or partition border cuts (``open``)."""
+    """Lines to drop, and lines of runs that a batch or partition border cuts (``open``).
+
+    ``first`` marks a document's first line of a run. Partitions never divide the
+    lines that one document has in a run, so each is marked once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -62,12 +68,15 @@ def _stream(lines: DataFrame, docs: int) -> DataFrame:
             new = np.r_[True, (key[1:] != key[:-1]) | (key2[1:] != key2[:-1])]
             group = np.cumsum(new) - 1
             other_doc = new | np.r_[True, ids[1:] != ids[:-1]]
+            other_doc[0] = last != (key[0], key2[0], ids[0])
+            last = key[-1], key2[-1], ids[-1]
             first_doc = ids[np.flatnonzero(new)][group] == ids
             cut = (group == 0) | (group == group[-1])
             drop = (np.bincount(group, other_doc)[group] >= docs) & ~first_doc & ~cut
-            yield batch.filter(pa.array(cut | drop)).append_column("open", pa.array(cut[cut | drop]))
+            marked = batch.append_column("open", pa.array(cut)).append_column("first", pa.array(other_doc))
+            yield marked.filter(pa.array(cut | drop))
 
-    return lines.mapInArrow(run, "key long, key2 long, id long, version long, line int, open boolean")
+    return lines.mapInArrow(run, "key long, key2 long, id long, version long, line int, open boolean, first boolean")
 
 
 def common_line_bitmaps(
@@ -90,10 +99,11 @@ def common_line_bitmaps(
     )
     found = stored(_stream(ranged, least_docs), "common-lines")
     cut = found.where("open")
-    totals = cut.select("key", "key2", "id").distinct().groupBy("key", "key2").agg(
-        F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper")
-    ).where(F.col("n") >= least_docs)
-    late = cut.join(totals, ["key", "key2"]).where("id < keeper")
+    totals = cut.groupBy("key", "key2").agg(F.count_if("first").alias("n"), F.max("id").alias("keeper"))
+    # A batch cuts two runs at most, so copies of the totals are few beside the lines of a frequent one.
+    totals = totals.where(F.col("n") >= least_docs).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = cut.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int"))
+    late = dealt.join(totals, ["key", "key2", "part"]).where("id < keeper")
     gone = found.where("not open").select("id", "version", "line").unionByName(late.select("id", "version", "line"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

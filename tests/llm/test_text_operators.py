@@ -77,6 +77,21 @@ def test_common_lines_equal_brute_force(spark):
     assert {x.row.doc_id: (x.text, x.n_lines, x.n_dropped) for x in got} == want
 
 
+def test_a_line_in_most_documents_over_many_batches(spark):
+    # Four documents hold the other line, twice each, so it stays everywhere.
+    often, rare = "a line that most documents hold", "a line that four documents hold"
+    texts = {i: "\n".join([often, f"only here {i}", often] + [rare] * 2 * (i < 4)) for i in range(600)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        got = common_lines.apply_bitmaps(docs, common_lines.common_line_bitmaps(docs, 20, 5)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    kept = {r["row"]["doc_id"]: r["text"] for r in got}
+    assert kept.pop(599) == texts[599]
+    assert kept == {i: texts[i].replace(often + "\n", "", 1).replace("\n" + often, "") for i in range(599)}
+
+
 def test_nearest_vectors_recall_and_ties(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(3000, 32)).round(3)
