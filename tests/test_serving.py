@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -95,6 +96,18 @@ def test_contributions_equal_brute_force_shapley():
     assert np.all(phi[:, 2] == 0)
 
 
+def test_contributions_of_many_rows_take_little_memory():
+    model = _small_model()
+    x = np.random.default_rng(8).normal(size=(50_000, 4))
+    tracemalloc.start()
+    phi, _ = model.contributions(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * phi.nbytes
+    single = [model.contributions(x[i : i + 1])[0] for i in range(0, len(x), 5000)]
+    np.testing.assert_allclose(phi[::5000], np.concatenate(single))
+
+
 def test_contributions_sum_to_margin(spark, sf001):
     contrib = jobs.tree_contributions(spark, sf001)
     sums = contrib.groupBy("row_id").agg(
