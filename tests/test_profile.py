@@ -5,6 +5,7 @@ import os
 import pytest
 
 from helpers import assert_same, duck
+from rarewatch.operators import profile as pr
 from rarewatch.plans import profile_jobs as jobs
 from rarewatch.plans import profile_sql as sql
 
@@ -62,3 +63,10 @@ def test_eda_report_writes_every_report(spark, sf0001):
     out = jobs.eda_profile_report(spark, sf0001).toPandas()
     assert set(out["report"]) == set(jobs.PROFILE_REPORTS)
     assert (out["rows"] > 0).all()
+
+
+def test_a_report_looks_up_the_names_of_columns_in_one_partition(spark):
+    txn = spark.range(10).selectExpr("id row_id", "cast(id as double) Time", "0 Class")
+    assert pr._column_names(txn, ["Time", "Class"]).rdd.getNumPartitions() == 1
+    hours = pr.hourly_class_counts(txn)
+    assert hours.count() == 24 and hours.rdd.getNumPartitions() == 1
